@@ -47,13 +47,12 @@ def funnel_hourly(events: DataFrame, with_last_updated: bool = False) -> DataFra
         F.sum(click_bid()).alias("spend_hour"),
     ]
     if with_last_updated:
-        aggs.append(F.max("ts").alias("_max_ts"))
+        aggs.append(F.max(stored_at("ts")).alias("last_updated_time"))
     out = (counted.groupBy(*GRAIN).agg(*aggs)
                   .withColumn("bid_set", F.col("spend_hour") / F.col("clicks")))
     cols = GRAIN + ["disqualified_application", "qualified_application", "conversion",
                     "clicks", "bid_set", "spend_hour"]
     if with_last_updated:
-        out = out.withColumn("last_updated_time", stored_at("_max_ts"))
         cols.append("last_updated_time")
     return out.select(*cols)
 

@@ -42,7 +42,7 @@ agg AS (
          nullif(count(*) FILTER (WHERE custom_track = 'conversion'), 0) AS conversion,
          nullif(count(*) FILTER (WHERE custom_track = 'click'), 0) AS clicks,
          CAST(sum(coalesce(bid, 0)) FILTER (WHERE custom_track = 'click') AS BIGINT) AS spend_hour,
-         max(ts) AS max_ts
+         max(try_strptime(ts, '%Y-%m-%d %H:%M:%S')) AS max_ts
   FROM keyed GROUP BY ALL)
 SELECT a.job_id, dates, hours, publisher_id, j.company_id, a.campaign_id, a.group_id,
        disqualified_application, qualified_application, conversion, clicks,
