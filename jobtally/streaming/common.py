@@ -7,9 +7,9 @@ from collections.abc import Callable, Iterable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.utils import AnalysisException
 
 from jobtally.schemas import TRACKING_SCHEMA
+from jobtally.session import path_exists
 
 ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
@@ -39,11 +39,7 @@ def run_available(query: StreamingQuery) -> None:
 
 
 def table_exists(spark: SparkSession, path: str) -> bool:
-    try:
-        spark.read.parquet(path).limit(0).collect()
-        return True
-    except AnalysisException:
-        return False
+    return path_exists(spark, path)
 
 
 def upsert_partitions(batch: DataFrame, table: str, key: list[str], partition_by: list[str],
