@@ -80,9 +80,19 @@ def decode_and_screen(candidates: DataFrame, observation: Observation | None = N
 
 
 def hourly_facts(log_df: DataFrame, jobs: DataFrame, source_label: str = SOURCE_LABEL,
-                 with_last_updated: bool = False, observation: Observation | None = None) -> DataFrame:
-    """The fact table from a log and the job dimension, in published column order."""
+                 with_last_updated: bool = False, observation: Observation | None = None,
+                 only_hours: DataFrame | None = None) -> DataFrame:
+    """The fact table from a log and the job dimension, in published column order.
+
+    ``only_hours`` (columns dates, hours; small) keeps just the events of
+    those event hours, before anything is shuffled.
+    """
     events = decode_and_screen(candidate_rows(log_df), observation)
+    if only_hours is not None:
+        events = (events.withColumn("_d", F.to_date("event_time")).withColumn("_h", F.hour("event_time"))
+                        .join(F.broadcast(only_hours.select(F.col("dates").alias("_d"), F.col("hours").alias("_h"))),
+                              ["_d", "_h"], "left_semi")
+                        .drop("_d", "_h"))
     measures = funnel_hourly(events, with_last_updated=with_last_updated)
     enriched = attach_company(measures, jobs).withColumn("sources", F.lit(source_label))
     cols = LOADED_FACT_COLUMNS if with_last_updated else FACT_COLUMNS
