@@ -100,3 +100,10 @@ def read_jobs_jdbc(spark: SparkSession, options: dict[str, str], table: str = "j
         reader = reader.option("query", f"SELECT id AS job_id, company_id, group_id, campaign_id FROM {table}")
     df = reader.load()
     return df.select(*[F.col(c).cast("bigint").alias(c) for c in JOB_COLUMNS])
+
+
+def read_publishers_jdbc(spark: SparkSession, options: dict[str, str], table: str = "master_publisher") -> DataFrame:
+    """Distinct publisher ids over JDBC; the database computes the DISTINCT."""
+    df = spark.read.format("jdbc").options(**options).option(
+        "query", f"SELECT DISTINCT id AS publisher_id FROM {table}").load()
+    return df.select(F.col("publisher_id").cast("bigint").alias("publisher_id"))
