@@ -32,12 +32,51 @@ def company_lookup(jobs: DataFrame) -> DataFrame:
 
 
 def attach_company(df: DataFrame, jobs: DataFrame, key: str = "job_id",
-                   max_broadcast_rows: int = DEFAULT_MAX_BROADCAST_ROWS) -> DataFrame:
+                   max_broadcast_rows: int = DEFAULT_MAX_BROADCAST_ROWS, split_hot_keys: int = 0) -> DataFrame:
     """Left-join ``company_id`` onto ``df`` by job id.
 
     Only the company column is taken from the dimension, so the event's own
     campaign and group always win. A row without a matching job keeps a NULL
     company. ``df`` must not already hold ``company_id``.
+
+    A dimension too large to broadcast is joined by shuffle; with
+    ``split_hot_keys`` > 0 the hot jobs are first split off and joined by
+    broadcast (see :func:`skew_split_left_join`), otherwise the adaptive
+    executor splits oversized join partitions at run time.
     """
     lookup = company_lookup(jobs).withColumnRenamed("job_id", key)
-    return df.join(sized_broadcast(lookup, max_broadcast_rows), key, "left")
+    if fits_broadcast(lookup, max_broadcast_rows):
+        return df.join(F.broadcast(lookup), key, "left")
+    if split_hot_keys:
+        return skew_split_left_join(df, lookup, key, split_hot_keys)
+    return df.join(lookup, key, "left")
+
+
+def hot_keys(df: DataFrame, key: str, max_keys: int) -> DataFrame:
+    """Keys holding more than 1/``max_keys`` of ``df``'s rows: at most ``max_keys`` of them.
+
+    One aggregation with map-side combining counts the keys; the grand total
+    comes from the per-key counts, not from a second pass over ``df``.
+    """
+    counts = df.groupBy(key).agg(F.count(F.lit(1)).alias("_n")).persist()
+    try:
+        total = counts.agg(F.sum("_n")).first()[0] or 0
+        keys = counts.where(F.col("_n") * F.lit(max_keys) > F.lit(total)).select(key).collect()
+    finally:
+        counts.unpersist()
+    return df.sparkSession.createDataFrame(keys, df.select(key).schema)
+
+
+def skew_split_left_join(df: DataFrame, dim: DataFrame, key: str, max_hot_keys: int = 1000) -> DataFrame:
+    """Left join of a large ``df`` with a large dimension whose key is unique, safe for hot keys.
+
+    Rows of hot keys (see :func:`hot_keys`) join a broadcast of just their
+    dimension rows, at most ``max_hot_keys`` of them; all other rows take a
+    shuffle join, where no key is large. A key holding a third of all rows
+    therefore never lands in one join task.
+    """
+    hot = F.broadcast(hot_keys(df, key, max_hot_keys))
+    hot_dim = F.broadcast(dim.join(hot, key, "left_semi"))
+    hot_rows = df.join(hot, key, "left_semi").join(hot_dim, key, "left")
+    cold_rows = df.join(hot, key, "left_anti").join(dim, key, "left")
+    return hot_rows.unionByName(cold_rows)
