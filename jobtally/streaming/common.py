@@ -46,30 +46,26 @@ def upsert_partitions(batch: DataFrame, table: str, key: list[str], partition_by
                       staging: str) -> None:
     """Replace the rows of ``key`` values found in ``batch`` and keep every other row.
 
-    Only partitions that hold a changed key are read and rewritten. The merged
-    partitions are first written to ``staging`` and then swapped in with a
-    dynamic partition overwrite, so the table is never read and overwritten
-    by the same job. Applying the same batch twice gives the same table, so a
-    micro-batch that is retried after a failure does no harm.
+    Only partitions that hold a changed key are read and rewritten (the
+    touched partition values, one row each, filter the table by a broadcast
+    semi-join). The merged partitions are first written to ``staging`` and
+    then swapped in with a dynamic partition overwrite, so the table is never
+    read and overwritten by the same job. Applying the same batch twice gives
+    the same table, so a micro-batch retried after a failure does no harm. A
+    table that does not exist yet is simply created.
     """
     spark = batch.sparkSession
     batch = batch.persist()
     try:
-        touched = [tuple(r) for r in batch.select(*partition_by).distinct().collect()]
+        touched = batch.select(*partition_by).distinct().collect()
         if not touched:
             return
-        merged = batch
-        if table_exists(spark, table):
-            existing = spark.read.schema(batch.schema).parquet(table)
-            in_touched = None
-            for values in touched:
-                cond = None
-                for c, v in zip(partition_by, values):
-                    term = F.col(c).eqNullSafe(F.lit(v))
-                    cond = term if cond is None else cond & term
-                in_touched = cond if in_touched is None else in_touched | cond
-            kept = existing.where(in_touched).join(batch.select(*key), key, "left_anti")
-            merged = kept.unionByName(batch)
+        if not table_exists(spark, table):
+            batch.write.mode("append").partitionBy(*partition_by).parquet(table)
+            return
+        parts = spark.createDataFrame(touched, batch.select(*partition_by).schema)
+        existing = spark.read.schema(batch.schema).parquet(table).join(F.broadcast(parts), partition_by, "left_semi")
+        merged = existing.join(batch.select(*key), key, "left_anti").unionByName(batch)
         merged.write.mode("overwrite").partitionBy(*partition_by).parquet(staging)
         (spark.read.schema(batch.schema).parquet(staging)
               .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
