@@ -89,7 +89,7 @@ def lag_seconds() -> Column:
 
 
 # Loadable rows in portable SQL (DuckDB dialect): a CTE named ``loadable`` over
-# the views it names, with event_time and event_date added. Reference queries
+# the views it names, with event_time and event_date added. Expected-result queries
 # build on it.
 def loadable_cte(tables=("tracking", "tracking_next")) -> str:
     from jobtally.functions.timeuuid import timeuuid_time_sql

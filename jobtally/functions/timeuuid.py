@@ -80,7 +80,7 @@ def ticks_to_timeuuid(ticks: Column, clock_seq: Column, node: Column) -> Column:
     return F.when(ticks.isNotNull(), text)
 
 
-# The same decoding in portable SQL (DuckDB dialect), for reference queries.
+# The same decoding in portable SQL (DuckDB dialect), for expected-result queries.
 # Yields NULL for text that is not a version-1 UUID.
 def timeuuid_time_sql(column: str = "create_time") -> str:
     return (f"CASE WHEN regexp_full_match({column}, '{TIMEUUID_PATTERN[1:-1]}') THEN "

@@ -76,7 +76,7 @@ def clicks_hourly_sql(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.sql(CLICKS_HOURLY_SPARK_SQL, events=read_log(spark, data_dir))
 
 
-# Reference SQL (DuckDB). The aggregates consider rows with a stored time and
+# Expected results as SQL (DuckDB). The aggregates consider rows with a stored time and
 # a valid UUID of any type, then keep their own type.
 def _timed(types) -> str:
     return loadable_cte(("tracking",)).replace(

@@ -26,7 +26,7 @@ log = logging.getLogger(__name__)
 
 
 def hourly_facts_sql(tables=("tracking",), with_last_updated: bool = False) -> str:
-    """Reference SQL (DuckDB) for the fact table over the given log views."""
+    """Expected results as SQL (DuckDB) for the fact table over the given log views."""
     extra = ", CAST(max_ts AS TIMESTAMP) AS last_updated_time" if with_last_updated else ""
     return f"""
 WITH {loadable_cte(tables)},
@@ -51,7 +51,7 @@ FROM agg a LEFT JOIN job j ON j.id = a.job_id
 """
 
 
-# Reference SQL for the batch fact table over the first delivery.
+# Expected results as SQL for the batch fact table over the first delivery.
 HOURLY_FACTS_BATCH_SQL = hourly_facts_sql(("tracking",))
 
 # Lineage label written on every fact row: the store the events came from.

@@ -99,7 +99,7 @@ def hour_buckets(spark: SparkSession, data_dir: str) -> DataFrame:
                         F.date_format("event_time", E.TS_FORMAT).alias("event_text"))
 
 
-# Reference SQL (DuckDB).
+# Expected results as SQL (DuckDB).
 _COLS = ", ".join(TRACKING_COLUMNS)
 _VALID = f"regexp_full_match(create_time, '{TIMEUUID_PATTERN[1:-1]}')"
 

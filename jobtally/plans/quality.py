@@ -61,7 +61,7 @@ def event_type_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
     return Q.event_type_anomalies(read_log(spark, data_dir))
 
 
-# Reference SQL (DuckDB).
+# Expected results as SQL (DuckDB).
 _VALID = f"regexp_full_match(create_time, '{TIMEUUID_PATTERN[1:-1]}')"
 _TYPES = ", ".join(f"'{t}'" for t in COUNTED_TYPES)
 _COLS = ", ".join(TRACKING_COLUMNS)

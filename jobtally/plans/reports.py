@@ -97,7 +97,7 @@ def group_daily_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
     return R.group_daily_funnel(loadable_rows(spark, data_dir))
 
 
-# Reference SQL (DuckDB) for each report, over views named after the tables.
+# Expected results as SQL (DuckDB) for each report, over views named after the tables.
 _L = f"WITH {loadable_cte(BOTH)}"
 _COUNTS = ("count(*) FILTER (WHERE custom_track = 'click') AS clicks, "
            "count(*) FILTER (WHERE custom_track = 'conversion') AS conversions, "

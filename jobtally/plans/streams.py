@@ -72,7 +72,7 @@ def stream_quarantine_invalid(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(f"{root}/out").select(*TRACKING_COLUMNS, "reason")
 
 
-# Reference SQL (DuckDB) for the streams' final sinks.
+# Expected results as SQL (DuckDB) for the streams' final sinks.
 _L = f"WITH {loadable_cte(DELIVERIES)}"
 _COLS = ", ".join(TRACKING_COLUMNS)
 

@@ -6,6 +6,6 @@ from tests.oracle import assert_same
 
 
 @pytest.mark.parametrize("which", ["small_dir", "odd_dir"])
-def test_hourly_facts_batch_matches_reference_sql(spark, request, which):
+def test_hourly_facts_batch_matches_expected_sql(spark, request, which):
     data_dir = request.getfixturevalue(which)
     assert_same(hourly_facts_batch(spark, data_dir), data_dir, HOURLY_FACTS_BATCH_SQL, FACT_COLUMNS)

@@ -14,7 +14,7 @@ def data_dir(request):
     return request.getfixturevalue(request.param)
 
 
-def test_ingest_accepts_matches_reference_sql(spark, data_dir):
+def test_ingest_accepts_matches_expected_sql(spark, data_dir):
     assert_same(ingest.tracking_ingest_validated(spark, data_dir), data_dir, ingest.TRACKING_INGEST_VALIDATED_SQL)
 
 
@@ -32,7 +32,7 @@ def test_export_twice_equals_batch(spark, data_dir):
     assert_same(export.fact_warehouse_export(spark, data_dir), data_dir, export.FACT_WAREHOUSE_EXPORT_SQL)
 
 
-def test_sampling_pools_match_reference_sql(spark, data_dir):
+def test_sampling_pools_match_expected_sql(spark, data_dir):
     assert_same(synthetic.sampling_pools_query(spark, data_dir), data_dir, synthetic.SAMPLING_POOLS_SQL)
 
 

@@ -12,14 +12,14 @@ AGGS = ["clicks_hourly", "clicks_hourly_sql", "conversions_hourly", "qualified_h
 
 @pytest.mark.parametrize("name", OPS)
 @pytest.mark.parametrize("which", ["small_dir", "odd_dir"])
-def test_log_op_matches_reference_sql(spark, request, which, name):
+def test_log_op_matches_expected_sql(spark, request, which, name):
     data_dir = request.getfixturevalue(which)
     assert_same(getattr(P, name)(spark, data_dir), data_dir, getattr(P, name.upper() + "_SQL"))
 
 
 @pytest.mark.parametrize("name", AGGS)
 @pytest.mark.parametrize("which", ["small_dir", "odd_dir"])
-def test_aggregate_matches_reference_sql(spark, request, which, name):
+def test_aggregate_matches_expected_sql(spark, request, which, name):
     data_dir = request.getfixturevalue(which)
     assert_same(getattr(A, name)(spark, data_dir), data_dir, getattr(A, name.upper() + "_SQL"))
 

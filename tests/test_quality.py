@@ -9,6 +9,6 @@ CHECKS = ["invalid_events_quarantine", "duplicate_events", "tracking_dedup", "ho
 
 @pytest.mark.parametrize("name", CHECKS)
 @pytest.mark.parametrize("which", ["small_dir", "odd_dir"])
-def test_quality_matches_reference_sql(spark, request, which, name):
+def test_quality_matches_expected_sql(spark, request, which, name):
     data_dir = request.getfixturevalue(which)
     assert_same(getattr(P, name)(spark, data_dir), data_dir, getattr(P, name.upper() + "_SQL"))

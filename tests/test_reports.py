@@ -13,7 +13,7 @@ REPORTS = ["daily_job_funnel", "publisher_daily_performance", "campaign_daily_sp
 
 @pytest.mark.parametrize("name", REPORTS)
 @pytest.mark.parametrize("which", ["small_dir", "odd_dir"])
-def test_report_matches_reference_sql(spark, request, which, name):
+def test_report_matches_expected_sql(spark, request, which, name):
     data_dir = request.getfixturevalue(which)
     df = getattr(P, name)(spark, data_dir)
     assert_same(df, data_dir, getattr(P, name.upper() + "_SQL"))

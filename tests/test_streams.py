@@ -9,6 +9,6 @@ STREAMS = ["hourly_facts_stream", "stream_publisher_hourly_clicks", "stream_camp
 
 @pytest.mark.parametrize("name", STREAMS)
 @pytest.mark.parametrize("which", ["small_dir", "odd_dir"])
-def test_stream_sink_matches_reference_sql(spark, request, which, name):
+def test_stream_sink_matches_expected_sql(spark, request, which, name):
     data_dir = request.getfixturevalue(which)
     assert_same(getattr(P, name)(spark, data_dir), data_dir, getattr(P, name.upper() + "_SQL"))
