@@ -12,11 +12,15 @@ from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from jobtally.schemas import JOB_COLUMNS, TRACKING_SCHEMA
+from jobtally.schemas import JOB_COLUMNS, TRACKING_COLUMNS, TRACKING_SCHEMA
 
 FILE_FORMATS = {"parquet", "orc", "json", "csv", "avro"}
 
+# Partition column of a log stored by arrival day: the date part of ``ts``.
+ARRIVAL_DAY = "arrival_day"
+
 
 def table_path(data_dir: str, name: str) -> str:
     """Path of a Parquet table stored as ``<data_dir>/<name>.parquet``."""
@@ -29,18 +33,56 @@ def conform(df: DataFrame, schema=TRACKING_SCHEMA) -> DataFrame:
 
 
 def read_tracking(spark: SparkSession, paths: str | Iterable[str], fmt: str = "parquet",
-                  options: dict[str, str] | None = None) -> DataFrame:
-    """The interaction log with its eight declared columns, rows exactly as stored."""
+                  options: dict[str, str] | None = None, by_arrival_day: bool = False) -> DataFrame:
+    """The interaction log with its eight declared columns, rows exactly as stored.
+
+    With ``by_arrival_day`` the log is a folder partitioned by ``arrival_day``
+    (see :func:`append_to_log`) and that column is kept, so that the loads'
+    stored-time bounds also prune whole days from the listing.
+    """
     reader = spark.read.format(fmt).options(**(options or {}))
     if fmt in FILE_FORMATS:
-        reader = reader.schema(TRACKING_SCHEMA)
+        schema = TRACKING_SCHEMA
+        if by_arrival_day:
+            schema = T.StructType(TRACKING_SCHEMA.fields + [T.StructField(ARRIVAL_DAY, T.StringType(), True)])
+        reader = reader.schema(schema)
     if isinstance(paths, str):
         paths = [paths]
     paths = list(paths)
     df = reader.load(paths) if paths else reader.load()
+    if by_arrival_day:
+        return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in TRACKING_SCHEMA.fields],
+                         F.col(ARRIVAL_DAY))
     return conform(df)
 
 
+def stored_since(log_df: DataFrame, since: str, strict: bool = False) -> DataFrame:
+    """Rows stored at (or, if ``strict``, after) ``since``, text order on ``ts``.
+
+    A log partitioned by arrival day also gets the matching partition filter,
+    so older days are never listed or opened.
+    """
+    cond = F.col("ts") > F.lit(since) if strict else F.col("ts") >= F.lit(since)
+    out = log_df.where(cond)
+    if ARRIVAL_DAY in log_df.columns:
+        out = out.where(F.col(ARRIVAL_DAY) >= F.lit(since[:10]))
+    return out
+
+
+def append_to_log(rows: DataFrame, log_path: str, by_arrival_day: bool = False) -> None:
+    """Append rows to a Parquet log; stored rows are never rewritten.
+
+    ``by_arrival_day`` partitions the log by the day of ``ts``, which lets
+    incremental loads skip every day before their watermark.
+    """
+    out = rows.select(*TRACKING_COLUMNS)
+    writer = out.write.mode("append")
+    if by_arrival_day:
+        out = out.withColumn(ARRIVAL_DAY, F.substring("ts", 1, 10))
+        writer = out.write.mode("append").partitionBy(ARRIVAL_DAY)
+    writer.parquet(log_path)
+
+
 def read_store(spark: SparkSession, fmt: str, options: dict[str, str]) -> DataFrame:
     """The log from a non-file store (for example a Cassandra keyspace and table)."""
     return conform(spark.read.format(fmt).options(**options).load())

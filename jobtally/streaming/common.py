@@ -81,7 +81,7 @@ def deliver_and_run(spark: SparkSession, deliveries: Iterable[DataFrame], landin
     Each run starts from the query's checkpoint, as a scheduled ``availableNow``
     run would after a restart.
     """
-    from jobtally.plans.synthetic import append_to_log
+    from jobtally.sources.tables import append_to_log
     for delivery in deliveries:
         append_to_log(delivery, landing)
         run_available(start())
