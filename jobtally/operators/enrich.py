@@ -32,7 +32,8 @@ def company_lookup(jobs: DataFrame) -> DataFrame:
 
 
 def attach_company(df: DataFrame, jobs: DataFrame, key: str = "job_id",
-                   max_broadcast_rows: int = DEFAULT_MAX_BROADCAST_ROWS, split_hot_keys: int = 0) -> DataFrame:
+                   max_broadcast_rows: int = DEFAULT_MAX_BROADCAST_ROWS, split_hot_keys: int = 0,
+                   small: bool | None = None) -> DataFrame:
     """Left-join ``company_id`` onto ``df`` by job id.
 
     Only the company column is taken from the dimension, so the event's own
@@ -42,10 +43,13 @@ def attach_company(df: DataFrame, jobs: DataFrame, key: str = "job_id",
     A dimension too large to broadcast is joined by shuffle; with
     ``split_hot_keys`` > 0 the hot jobs are first split off and joined by
     broadcast (see :func:`skew_split_left_join`), otherwise the adaptive
-    executor splits oversized join partitions at run time.
+    executor splits oversized join partitions at run time. ``small`` passes
+    in a size check already made on the same dimension (as repeated loads do).
     """
     lookup = company_lookup(jobs).withColumnRenamed("job_id", key)
-    if fits_broadcast(lookup, max_broadcast_rows):
+    if small is None:
+        small = fits_broadcast(lookup, max_broadcast_rows)
+    if small:
         return df.join(F.broadcast(lookup), key, "left")
     if split_hot_keys:
         return skew_split_left_join(df, lookup, key, split_hot_keys)

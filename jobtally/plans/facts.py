@@ -81,11 +81,12 @@ def decode_and_screen(candidates: DataFrame, observation: Observation | None = N
 
 def hourly_facts(log_df: DataFrame, jobs: DataFrame, source_label: str = SOURCE_LABEL,
                  with_last_updated: bool = False, observation: Observation | None = None,
-                 only_hours: DataFrame | None = None) -> DataFrame:
+                 only_hours: DataFrame | None = None, jobs_small: bool | None = None) -> DataFrame:
     """The fact table from a log and the job dimension, in published column order.
 
     ``only_hours`` (columns dates, hours; small) keeps just the events of
-    those event hours, before anything is shuffled.
+    those event hours, before anything is shuffled. ``jobs_small`` is a size
+    check of the job dimension already made (see :func:`attach_company`).
     """
     events = decode_and_screen(candidate_rows(log_df), observation)
     if only_hours is not None:
@@ -94,7 +95,7 @@ def hourly_facts(log_df: DataFrame, jobs: DataFrame, source_label: str = SOURCE_
                               ["_d", "_h"], "left_semi")
                         .drop("_d", "_h"))
     measures = funnel_hourly(events, with_last_updated=with_last_updated)
-    enriched = attach_company(measures, jobs).withColumn("sources", F.lit(source_label))
+    enriched = attach_company(measures, jobs, small=jobs_small).withColumn("sources", F.lit(source_label))
     cols = LOADED_FACT_COLUMNS if with_last_updated else FACT_COLUMNS
     return enriched.select(*cols)
 
