@@ -51,10 +51,14 @@ def upsert_partitions(batch: DataFrame, table: str, key: list[str], partition_by
     semi-join). The merged partitions are first written to ``staging`` and
     then swapped in with a dynamic partition overwrite, so the table is never
     read and overwritten by the same job. Applying the same batch twice gives
-    the same table, so a micro-batch retried after a failure does no harm. A
+    the same table, and a retry of a batch whose staging folder is complete
+    republishes it, so a micro-batch retried after a failure does no harm. A
     table that does not exist yet is simply created.
     """
     spark = batch.sparkSession
+    if path_exists(spark, f"{staging}/_SUCCESS"):
+        _publish(spark, staging, table, batch.schema, partition_by)
+        return
     batch = batch.persist()
     try:
         touched = batch.select(*partition_by).distinct().collect()
@@ -67,11 +71,22 @@ def upsert_partitions(batch: DataFrame, table: str, key: list[str], partition_by
         existing = spark.read.schema(batch.schema).parquet(table).join(F.broadcast(parts), partition_by, "left_semi")
         merged = existing.join(batch.select(*key), key, "left_anti").unionByName(batch)
         merged.write.mode("overwrite").partitionBy(*partition_by).parquet(staging)
-        (spark.read.schema(batch.schema).parquet(staging)
-              .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-              .partitionBy(*partition_by).parquet(table))
     finally:
         batch.unpersist()
+    _publish(spark, staging, table, batch.schema, partition_by)
+
+
+def _publish(spark: SparkSession, staging: str, table: str, schema, partition_by: list[str]) -> None:
+    """Swap the staged partitions into the table.
+
+    The staged folder is complete (it has its success marker) before this
+    runs, so a micro-batch retried after a failure during the swap publishes
+    the same staged rows again instead of merging against a half-swapped
+    table.
+    """
+    (spark.read.schema(schema).parquet(staging)
+          .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+          .partitionBy(*partition_by).parquet(table))
 
 
 def deliver_and_run(spark: SparkSession, deliveries: Iterable[DataFrame], landing: str,
