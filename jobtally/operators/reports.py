@@ -238,3 +238,20 @@ def group_daily_funnel(rows: DataFrame) -> DataFrame:
     return (rows.select(_filled("group_id"), "event_date", "custom_track", "bid")
                 .groupBy("group_id", "event_date")
                 .agg(*_funnel_counts(), _spend().alias("spend")))
+
+
+def publisher_funnel_rollup(rows: DataFrame) -> DataFrame:
+    """Funnel per publisher and day, with per-publisher subtotals and a grand total.
+
+    One ``ROLLUP`` aggregation (partial on the map side) yields all three
+    levels; ``level`` says which a row is ('day', 'publisher' or 'all'). NULL
+    publisher ids read as 0, so a NULL key only ever marks a subtotal.
+    """
+    out = (rows.select(_filled("publisher_id"), "event_date", "custom_track", "bid")
+               .rollup("publisher_id", "event_date")
+               .agg(*_funnel_counts(), _spend().alias("spend"),
+                    F.grouping_id().alias("_g")))
+    level = (F.when(F.col("_g") == 0, F.lit("day")).when(F.col("_g") == 1, F.lit("publisher"))
+              .otherwise(F.lit("all")))
+    return out.select(level.alias("level"), "publisher_id", "event_date", "clicks", "conversions",
+                      "qualified", "unqualified", "spend")

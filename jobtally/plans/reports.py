@@ -97,6 +97,10 @@ def group_daily_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
     return R.group_daily_funnel(loadable_rows(spark, data_dir))
 
 
+def publisher_funnel_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
+    return R.publisher_funnel_rollup(loadable_rows(spark, data_dir))
+
+
 # Expected results as SQL (DuckDB) for each report, over views named after the tables.
 _L = f"WITH {loadable_cte(BOTH)}"
 _COUNTS = ("count(*) FILTER (WHERE custom_track = 'click') AS clicks, "
@@ -214,3 +218,9 @@ WHERE id NOT IN (SELECT job_id FROM loadable WHERE job_id IS NOT NULL)"""
 
 GROUP_DAILY_FUNNEL_SQL = f"""{_L}
 SELECT coalesce(group_id, 0) AS group_id, event_date, {_COUNTS}, {_SPEND} AS spend FROM loadable GROUP BY 1, 2"""
+
+PUBLISHER_FUNNEL_ROLLUP_SQL = f"""{_L}
+SELECT CASE grouping(publisher_id, event_date) WHEN 0 THEN 'day' WHEN 1 THEN 'publisher' ELSE 'all' END AS level,
+       publisher_id, event_date, {_COUNTS}, {_SPEND} AS spend
+FROM (SELECT coalesce(publisher_id, 0) AS publisher_id, event_date, custom_track, bid FROM loadable)
+GROUP BY ROLLUP (publisher_id, event_date)"""
