@@ -9,6 +9,7 @@ and no Python operator.
 
 from __future__ import annotations
 
+import json
 import logging
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -19,7 +20,7 @@ from jobtally.functions.timeuuid import is_timeuuid, timeuuid_to_timestamp
 from jobtally.operators.enrich import attach_company
 from jobtally.operators.funnel import funnel_hourly
 from jobtally.schemas import FACT_COLUMNS, FACT_SCHEMA, LOADED_FACT_COLUMNS, LOADED_FACT_SCHEMA
-from jobtally.session import prepare, run_dir
+from jobtally.session import prepare, run_dir, write_small_file
 from jobtally.sources.tables import read_jobs, read_log
 
 log = logging.getLogger(__name__)
@@ -121,7 +122,8 @@ def hourly_facts_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     """Turn the whole log into the hourly fact table, stored partitioned by date.
 
     Rows with a counted type and a stored time but an invalid create_time are
-    left out and counted; the count is logged after the write.
+    left out and counted in the same scan; the count is logged and written
+    beside the table as ``_load_report.json``.
     """
     prepare(spark)
     observation = Observation("invalid_create_time")
@@ -129,8 +131,11 @@ def hourly_facts_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     out = run_dir(spark, "hourly_facts")
     write_facts(facts, out)
     metrics = observation.get
+    report = {"invalid_uuid_rows": metrics.get("invalid_uuid_rows"),
+              "candidate_rows": metrics.get("candidate_rows")}
+    write_small_file(spark, f"{out}/_load_report.json", json.dumps(report) + "\n")
     log.warning("hourly facts: %s of %s candidate rows left out for an invalid create_time",
-                metrics.get("invalid_uuid_rows"), metrics.get("candidate_rows"))
+                report["invalid_uuid_rows"], report["candidate_rows"])
     return read_facts(spark, out)
 
 

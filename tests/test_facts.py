@@ -9,3 +9,18 @@ from tests.oracle import assert_same
 def test_hourly_facts_batch_matches_expected_sql(spark, request, which):
     data_dir = request.getfixturevalue(which)
     assert_same(hourly_facts_batch(spark, data_dir), data_dir, HOURLY_FACTS_BATCH_SQL, FACT_COLUMNS)
+
+
+def test_batch_reports_rows_left_out(spark, odd_dir):
+    import json
+    import os
+
+    from jobtally.functions.timeuuid import is_timeuuid
+    df = hourly_facts_batch(spark, odd_dir)
+    folder = df.inputFiles()[0].split("/dates=")[0].removeprefix("file:")
+    with open(os.path.join(folder, "_load_report.json")) as f:
+        report = json.load(f)
+    log_df = spark.read.parquet(f"{odd_dir}/tracking.parquet")
+    candidates = log_df.where("ts IS NOT NULL AND custom_track IN ('click', 'conversion', 'qualified', 'unqualified')")
+    assert report["candidate_rows"] == candidates.count()
+    assert report["invalid_uuid_rows"] == candidates.where(~is_timeuuid("create_time")).count() > 0
