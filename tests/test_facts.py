@@ -67,3 +67,13 @@ def test_hot_job_aggregates_like_brute_force(spark):
         want[key] = (c["unqualified"] or None, c["qualified"] or None, c["conversion"] or None, clicks,
                      spend / clicks if clicks else None, spend)
     assert got == want
+
+
+def test_flagship_plan_shape(spark, small_dir):
+    """One hash shuffle, a broadcast join, no Python operator, and filters pushed to the scan."""
+    from jobtally.plans.facts import hourly_facts_frame
+    plan = hourly_facts_frame(spark, small_dir)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning") == 1
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
+    assert "Python" not in plan
+    assert "PushedFilters: [IsNotNull(create_time), IsNotNull(ts), In(custom_track" in plan
