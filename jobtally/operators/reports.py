@@ -255,3 +255,29 @@ def publisher_funnel_rollup(rows: DataFrame) -> DataFrame:
               .otherwise(F.lit("all")))
     return out.select(level.alias("level"), "publisher_id", "event_date", "clicks", "conversions",
                       "qualified", "unqualified", "spend")
+
+
+def company_weekly_spend_share(rows: DataFrame, jobs: DataFrame) -> DataFrame:
+    """Weekly click spend per company, its share of the platform's week and the change on last week.
+
+    Weeks start on Monday. Spend is first summed per (job, week), so the
+    company join sees job-weeks; weekly platform totals are one row per week,
+    broadcast back; the previous week comes from a window per company over its
+    weeks. Events without a known job or company form the NULL company.
+    """
+    from jobtally.operators.enrich import sized_broadcast
+    clicks = rows.where(F.col("custom_track") == CLICK)
+    per_job = (clicks.withColumn("week_start", F.to_date(F.date_trunc("week", "event_date")))
+                     .groupBy("job_id", "week_start").agg(F.sum(click_bid()).alias("spend")))
+    companies = sized_broadcast(jobs.select("job_id", "company_id"))
+    weekly = (per_job.join(companies, "job_id", "left")
+                     .groupBy("company_id", "week_start").agg(F.sum("spend").alias("spend")))
+    totals = weekly.groupBy("week_start").agg(F.sum("spend").alias("_total"))
+    prev = F.lag("spend").over(Window.partitionBy("company_id").orderBy("week_start"))
+    prev_week = F.lag("week_start").over(Window.partitionBy("company_id").orderBy("week_start"))
+    return (weekly.join(F.broadcast(totals), "week_start")
+                  .withColumn("share", F.col("spend") / F.nullif(F.col("_total"), F.lit(0)))
+                  .withColumn("_prev", prev).withColumn("_prev_week", prev_week)
+                  .withColumn("change", F.when(F.col("_prev_week") == F.date_sub("week_start", 7),
+                                               F.col("spend") - F.col("_prev")))
+                  .select("company_id", "week_start", "spend", "share", "change"))

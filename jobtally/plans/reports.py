@@ -101,6 +101,10 @@ def publisher_funnel_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     return R.publisher_funnel_rollup(loadable_rows(spark, data_dir))
 
 
+def company_weekly_spend_share(spark: SparkSession, data_dir: str) -> DataFrame:
+    return R.company_weekly_spend_share(loadable_rows(spark, data_dir), read_jobs(spark, data_dir))
+
+
 # Expected results as SQL (DuckDB) for each report, over views named after the tables.
 _L = f"WITH {loadable_cte(BOTH)}"
 _COUNTS = ("count(*) FILTER (WHERE custom_track = 'click') AS clicks, "
@@ -224,3 +228,16 @@ SELECT CASE grouping(publisher_id, event_date) WHEN 0 THEN 'day' WHEN 1 THEN 'pu
        publisher_id, event_date, {_COUNTS}, {_SPEND} AS spend
 FROM (SELECT coalesce(publisher_id, 0) AS publisher_id, event_date, custom_track, bid FROM loadable)
 GROUP BY ROLLUP (publisher_id, event_date)"""
+
+COMPANY_WEEKLY_SPEND_SHARE_SQL = f"""{_L},
+weekly AS (SELECT j.company_id, CAST(date_trunc('week', event_date) AS DATE) AS week_start,
+                  CAST(sum(coalesce(bid, 0)) AS BIGINT) AS spend
+           FROM loadable l LEFT JOIN job j ON j.id = l.job_id
+           WHERE custom_track = 'click' GROUP BY 1, 2),
+shaped AS (SELECT *, spend / nullif(sum(spend) OVER (PARTITION BY week_start), 0) AS share,
+                  lag(spend) OVER (PARTITION BY company_id ORDER BY week_start) AS prev,
+                  lag(week_start) OVER (PARTITION BY company_id ORDER BY week_start) AS prev_week
+           FROM weekly)
+SELECT company_id, week_start, spend, share,
+       CASE WHEN prev_week = week_start - INTERVAL 7 DAY THEN spend - prev END AS change
+FROM shaped"""

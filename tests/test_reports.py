@@ -8,7 +8,8 @@ REPORTS = ["daily_job_funnel", "publisher_daily_performance", "campaign_daily_sp
            "hour_of_day_profile", "funnel_daily_totals", "campaign_cumulative_spend",
            "job_clicks_moving_avg", "arrival_lag_stats", "late_rows_by_hour", "job_first_last_activity",
            "zero_bid_click_share", "dimension_mismatch_events", "job_traffic_share",
-           "jobs_without_events", "group_daily_funnel", "publisher_funnel_rollup"]
+           "jobs_without_events", "group_daily_funnel", "publisher_funnel_rollup",
+           "company_weekly_spend_share"]
 
 
 @pytest.mark.parametrize("name", REPORTS)
