@@ -3,7 +3,9 @@
 The dimension is broadcast only after a bounded check proves it small: the
 check reads at most ``max_broadcast_rows + 1`` ids and stops. A larger
 dimension goes through a shuffle join, where the adaptive executor splits a
-partition that a hot job makes too large.
+partition that a hot job makes too large, or, on request, the hot jobs are
+split off first and joined against a broadcast of just their rows
+(:func:`skew_split_left_join`).
 """
 
 from __future__ import annotations
