@@ -22,8 +22,10 @@ def odd_dir(data_root) -> str:
 
 
 @pytest.fixture(scope="session")
-def spark():
-    session = build_session(master="local[4]", shuffle_partitions=4)
+def spark(tmp_path_factory):
+    shared = tmp_path_factory.mktemp("shared")
+    session = build_session(master="local[4]", shuffle_partitions=4,
+                            conf={"spark.checkpoint.dir": shared.as_uri()})
     session.sparkContext.setLogLevel("ERROR")
     yield session
     session.stop()
