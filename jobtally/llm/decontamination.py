@@ -83,6 +83,24 @@ def candidate_starts(docs: DataFrame, windows: DataFrame, slack: int = 0) -> Dat
             .where("near = anchors").select("phrase", "doc_id", "start"))
 
 
+def exact_matches(docs: DataFrame, windows: DataFrame) -> DataFrame:
+    """Every row of ``docs`` as ``doc_id, words, found``: the places where whole windows stand.
+
+    ``windows(phrase, terms, items)`` must be cheap to read twice. ``found`` lists
+    ``start, phrase, items``; it is empty where nothing is found.
+    """
+    places = join_small(candidate_starts(docs, windows), windows.select("phrase", "items"), ["phrase"], "inner").checkpoint()
+    by_doc = places.groupBy("doc_id").agg(F.collect_list(F.struct("start", "phrase", "items")).alias("found"))
+    joined = join_small(docs.select("doc_id", words().alias("words")), by_doc, ["doc_id"], "left", entries=places.count())
+
+    def here(match: Column) -> Column:
+        there = F.slice("words", F.greatest(match["start"], F.lit(0)) + 1, F.size(F.split(match["phrase"], " ")))
+        return (match["start"] >= 0) & (F.array_join(there, " ") == match["phrase"])
+
+    none = F.expr("cast(array() as array<struct<start: int, phrase: string, items: array<string>>>)")
+    return joined.select("doc_id", "words", F.coalesce(F.filter("found", here), none).alias("found"))
+
+
 def benchmark_matches(docs: DataFrame, benchmark: DataFrame, length: int = WINDOW) -> DataFrame:
     """Find every occurrence of a benchmark window in every document.
 
@@ -93,24 +111,12 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame, length: int = WINDO
     compared with that document's candidates. A document without a doc_id is counted but not
     searched. Empty tables give no rows, or no hits; other columns are ignored.
     """
-    windows = benchmark_windows(benchmark, length).checkpoint()
-    found = join_small(candidate_starts(docs, windows), windows.select("phrase", "items"), ["phrase"], "inner").checkpoint()
-    by_doc = found.groupBy("doc_id").agg(F.collect_list(F.struct("start", "phrase", "items")).alias("found"))
-    texts = docs.select("doc_id", words().alias("words"))
-    joined = join_small(texts, by_doc, ["doc_id"], "left", entries=found.count())
-
-    def here(match: Column) -> Column:
-        size = F.size(F.split(match["phrase"], " "))
-        there = F.slice("words", F.greatest(match["start"], F.lit(0)) + 1, size)
-        return (match["start"] >= 0) & (F.array_join(there, " ") == match["phrase"])
-
     def covered(match: Column) -> Column:
         return F.sequence(match["start"], match["start"] + F.size(F.split(match["phrase"], " ")) - 1)
 
-    exact = joined.select("doc_id", F.size("words").cast("long").alias("n_words"), F.coalesce(
-        F.filter("found", here), F.expr("cast(array() as array<struct<start: int, phrase: string, items: array<string>>>)")).alias("found"))
-    hits = exact.select(
-        "doc_id", "n_words", F.size(F.array_distinct(F.flatten(F.transform("found", covered)))).cast("long").alias("n_hit"),
+    hits = exact_matches(docs, benchmark_windows(benchmark, length).checkpoint()).select(
+        "doc_id", F.size("words").cast("long").alias("n_words"),
+        F.size(F.array_distinct(F.flatten(F.transform("found", covered)))).cast("long").alias("n_hit"),
         F.array_sort(F.array_distinct(F.flatten(F.col("found.items")))).alias("items"))
     return hits.select("doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"), "items",
                        (F.col("n_hit") > 0).alias("contaminated"))

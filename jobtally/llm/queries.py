@@ -7,7 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from jobtally.llm import decontamination, line_dedup, packing, quality_classifier, simhash
+from jobtally.llm import (decontamination, license_scan, line_dedup, packing, quality_classifier, quality_rules,
+                          simhash, token_counts)
 from jobtally.llm.tables import read_table
 
 # Grades of a document, worst first, read from its labels.
@@ -51,3 +52,19 @@ def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
 def training_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Place of every document's tokens in training sequences of 1024."""
     return packing.pack(read_table(spark, data_dir, "documents"), os.environ["TOKENIZER_DIR"])
+
+
+def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Counts behind the quality rules for every document, and whether it passes its group's limits."""
+    return quality_rules.apply_quality_rules(read_table(spark, data_dir, "documents"))
+
+
+def document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """License notices in every document."""
+    return license_scan.scan_licenses(read_table(spark, data_dir, "documents"))
+
+
+def line_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tokens of every line of every document; a token across a line break counts where it begins."""
+    counted = token_counts.count_tokens(read_table(spark, data_dir, "documents"), os.environ["TOKENIZER_DIR"], "first")
+    return counted.withColumn("n_tokens", F.col("n_tokens").cast("long"))
