@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from jobtally.llm.tables import join_small
 
 WINDOW = 10
-ANCHORS = 3  # rarest terms looked up for each window
+ANCHORS = 2  # rarest terms looked up for each window
 GAP = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 
 
@@ -41,6 +41,11 @@ def benchmark_windows(benchmark: DataFrame, length: int = WINDOW) -> DataFrame:
             .select(F.array_join("terms", " ").alias("phrase"), "terms", "items"))
 
 
+def numbered(windows: DataFrame) -> DataFrame:
+    """Windows with a short ``window`` number in place of their phrase."""
+    return windows.withColumn("window", F.xxhash64("phrase"))
+
+
 def term_positions(docs: DataFrame, terms: DataFrame) -> DataFrame:
     """Postings ``term, doc_id, position`` (from 0) of the given terms."""
     held = docs.where("doc_id is not null").select("doc_id", F.posexplode(words()).alias("position", "term"))
@@ -48,22 +53,22 @@ def term_positions(docs: DataFrame, terms: DataFrame) -> DataFrame:
 
 
 def rarest_terms(docs: DataFrame, windows: DataFrame, anchors: int = ANCHORS) -> DataFrame:
-    """``phrase, term, place, anchor, anchors`` for the rarest terms of each window.
+    """``window, term, place, anchor, anchors`` for the rarest terms of each window.
 
     Windows with a term that the corpus lacks can't occur and are left out.
     """
-    terms = windows.select("phrase", F.posexplode("terms").alias("place", "term"))
+    terms = numbered(windows).select("window", F.posexplode("terms").alias("place", "term"))
     counts = term_positions(docs, terms.select("term").distinct().checkpoint()).groupBy("term").count().checkpoint()
-    by_phrase = Window.partitionBy("phrase")
+    by_window = Window.partitionBy("window")
     return (terms.join(counts, "term", "left")
-            .withColumn("absent", F.max(F.col("count").isNull()).over(by_phrase))
-            .withColumn("anchor", F.row_number().over(by_phrase.orderBy("count", "place")))
+            .withColumn("absent", F.max(F.col("count").isNull()).over(by_window))
+            .withColumn("anchor", F.row_number().over(by_window.orderBy("count", "place")))
             .where(~F.col("absent") & (F.col("anchor") <= anchors))
-            .select("phrase", "term", "place", "anchor", F.count("*").over(by_phrase).cast("int").alias("anchors")))
+            .select("window", "term", "place", "anchor", F.count("*").over(by_window).cast("int").alias("anchors")))
 
 
 def candidate_starts(docs: DataFrame, windows: DataFrame, slack: int = 0) -> DataFrame:
-    """``phrase, doc_id, start`` where all rarest terms of a window stand as they do in it.
+    """``window, doc_id, start`` where all rarest terms of a window stand as they do in it.
 
     With ``slack``, each may be off by that many words from where the rarest one puts it: these are
     proximity matches, found without comparing the other words.
@@ -72,15 +77,15 @@ def candidate_starts(docs: DataFrame, windows: DataFrame, slack: int = 0) -> Dat
     postings = term_positions(docs, anchors.select("term").distinct().checkpoint()).checkpoint()
     starts = join_small(postings, anchors, ["term"], "inner").withColumn("start", F.col("position") - F.col("place"))
     if not slack:
-        return (starts.groupBy("phrase", "doc_id", "start", "anchors").agg(F.expr("bit_or(shiftleft(1, anchor))").alias("met"))
-                .where("met = shiftleft(2, anchors) - 2").select("phrase", "doc_id", "start"))
+        return (starts.groupBy("window", "doc_id", "start", "anchors").agg(F.expr("bit_or(shiftleft(1, anchor))").alias("met"))
+                .where("met = shiftleft(2, anchors) - 2").select("window", "doc_id", "start"))
     block = F.floor(F.col("start") / (slack + 1))
-    first = starts.where("anchor = 1").select("phrase", "doc_id", "anchors", "start", block.alias("block"))
-    others = starts.select("phrase", "doc_id", "anchor", F.col("start").alias("other"),
+    first = starts.where("anchor = 1").select("window", "doc_id", "anchors", "start", block.alias("block"))
+    others = starts.select("window", "doc_id", "anchor", F.col("start").alias("other"),
                            F.explode(F.sequence(block - 1, block + 1)).alias("block"))
-    return (first.join(others, ["phrase", "doc_id", "block"]).where(F.abs(F.col("start") - F.col("other")) <= slack)
-            .groupBy("phrase", "doc_id", "start", "anchors").agg(F.count_distinct("anchor").alias("near"))
-            .where("near = anchors").select("phrase", "doc_id", "start"))
+    return (first.join(others, ["window", "doc_id", "block"]).where(F.abs(F.col("start") - F.col("other")) <= slack)
+            .groupBy("window", "doc_id", "start", "anchors").agg(F.count_distinct("anchor").alias("near"))
+            .where("near = anchors").select("window", "doc_id", "start"))
 
 
 def exact_matches(docs: DataFrame, windows: DataFrame) -> DataFrame:
@@ -89,7 +94,8 @@ def exact_matches(docs: DataFrame, windows: DataFrame) -> DataFrame:
     ``windows(phrase, terms, items)`` must be cheap to read twice. ``found`` lists
     ``start, phrase, items``; it is empty where nothing is found.
     """
-    places = join_small(candidate_starts(docs, windows), windows.select("phrase", "items"), ["phrase"], "inner").checkpoint()
+    places = join_small(candidate_starts(docs, windows), numbered(windows).select("window", "phrase", "items"),
+                        ["window"], "inner").checkpoint()
     by_doc = places.groupBy("doc_id").agg(F.collect_list(F.struct("start", "phrase", "items")).alias("found"))
     joined = join_small(docs.select("doc_id", words().alias("words")), by_doc, ["doc_id"], "left", entries=places.count())
 

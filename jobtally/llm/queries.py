@@ -7,8 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from jobtally.llm import (decontamination, license_scan, line_dedup, packing, quality_classifier, quality_rules,
-                          simhash, token_counts)
+from jobtally.llm import (decontamination, license_scan, line_dedup, lm_scoring, packing, quality_classifier, quality_rules,
+                          simhash, substring_dedup, token_counts)
 from jobtally.llm.tables import read_table
 
 # Grades of a document, worst first, read from its labels.
@@ -68,3 +68,14 @@ def line_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tokens of every line of every document; a token across a line break counts where it begins."""
     counted = token_counts.count_tokens(read_table(spark, data_dir, "documents"), os.environ["TOKENIZER_DIR"], "first")
     return counted.withColumn("n_tokens", F.col("n_tokens").cast("long"))
+
+
+def document_probabilities(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Language-model score of every document beside its word-frequency score."""
+    return lm_scoring.score_documents(read_table(spark, data_dir, "documents"), os.environ["TOKENIZER_DIR"])
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bytes of every document that repeat a passage of an earlier one, and the rest's digest."""
+    found = substring_dedup.remove_repeated_passages(read_table(spark, data_dir, "documents"))
+    return found.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))

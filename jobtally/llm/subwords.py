@@ -10,8 +10,8 @@ import re
 import numpy as np
 
 SPECIAL = "<|endoftext|>"
-# Words whose ids a worker remembers: about 150 MB. Later words are encoded each time they occur.
-REMEMBERED = 400_000
+# Words whose ids a worker remembers: about 200 MB. Later words are encoded each time they occur.
+REMEMBERED = 600_000
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 
@@ -30,26 +30,33 @@ class SubwordEncoder:
             ranks = {base64.b64decode(word): int(rank) for word, rank in map(bytes.split, lines)}
         self._fast = tiktoken.Encoding("byte_bpe_50k", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
         self._full = Tokenizer.from_file(os.path.join(folder, "byte_bpe_50k.json"))
-        self.size = self._full.get_vocab_size()
+        self.size, self.end = self._full.get_vocab_size(), self._full.token_to_id(SPECIAL)
         self.widths = np.zeros(self.size, np.int64)
         self.widths[list(ranks.values())] = [len(word) for word in ranks]
-        self.widths[self._full.token_to_id(SPECIAL)] = len(SPECIAL)
+        self.widths[self.end] = len(SPECIAL)
         self._known: dict[str, bytes] = {}
 
     def encode(self, text: str) -> np.ndarray:
         """Unsigned 32-bit ids of a text; no special tokens are added."""
         if SPECIAL in text:
             return np.array(self._full.encode(text, add_special_tokens=False).ids, "<u4")
-        known, parts = self._known, []
-        for piece in _pieces(text):
-            ids = known.get(piece)
-            if ids is None:
-                ids = np.array(self._fast.encode_ordinary(piece), "<u4").tobytes()
-                if len(known) < REMEMBERED:
-                    known[piece] = ids
-            parts.append(ids)
+        pieces = _pieces(text)
+        parts = list(map(self._known.get, pieces))
+        if None in parts:
+            fresh = self._encode_all(list(dict.fromkeys(p for p, ids in zip(pieces, parts) if ids is None)))
+            parts = [fresh[p] if ids is None else ids for p, ids in zip(pieces, parts)]
+            if len(self._known) < REMEMBERED:
+                self._known |= fresh
         return np.frombuffer(b"".join(parts), "<u4")
 
+    def _encode_all(self, pieces: list[str]) -> dict[str, bytes]:
+        """Encode several pieces as one text; the widths of its ids tell which belong to which."""
+        ids = np.array(self._fast.encode_ordinary("".join(pieces)), "<u4")
+        ends = np.cumsum([len(p.encode()) for p in pieces])
+        cuts = (4 * np.searchsorted(np.cumsum(self.widths[ids]), ends, "right")).tolist()
+        data = ids.tobytes()
+        return {p: data[start:end] for p, start, end in zip(pieces, [0, *cuts], cuts)}
+
 
 _ODD_SPACE = re.compile(r" (?=\s|$)")
 
