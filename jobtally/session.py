@@ -75,6 +75,12 @@ def _fs(spark: SparkSession, path: str):
     return hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hadoop_path
 
 
+def remove_dir(spark: SparkSession, path: str) -> None:
+    """Remove a folder that this run made with ``run_dir`` and no longer reads."""
+    fs, hadoop_path = _fs(spark, path)
+    fs.delete(hadoop_path, True)
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether a file or folder exists, on whatever file system the path names."""
     fs, hadoop_path = _fs(spark, path)
