@@ -16,7 +16,7 @@ COUNTED_TYPES = (CLICK, CONVERSION, QUALIFIED, UNQUALIFIED)
 
 # Stored time text format, whole seconds.
 TS_FORMAT = "yyyy-MM-dd HH:mm:ss"
-TS_PATTERN = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}$"
+TS_PATTERN = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}\z"
 
 # Watermark of an empty fact table.
 EMPTY_WATERMARK = "1998-01-01 23:59:59"

@@ -15,8 +15,9 @@ from pyspark.sql import functions as F
 
 # Text form of a version-1 UUID: 8-4-4-4-12 hex digits in any case, version
 # digit 1, and an RFC variant nibble of 8, 9, a or b.
-TIMEUUID_PATTERN = (r"^[0-9a-fA-F]{8}-[0-9a-fA-F]{4}-1[0-9a-fA-F]{3}-"
-                    r"[89abAB][0-9a-fA-F]{3}-[0-9a-fA-F]{12}$")
+TIMEUUID_TEXT = r"[0-9a-fA-F]{8}-[0-9a-fA-F]{4}-1[0-9a-fA-F]{3}-[89abAB][0-9a-fA-F]{3}-[0-9a-fA-F]{12}"
+# The whole text and no more: $ would let a line break follow.
+TIMEUUID_PATTERN = rf"^{TIMEUUID_TEXT}\z"
 
 # Seconds from the Gregorian epoch (1582-10-15) to the Unix epoch (1970-01-01).
 GREGORIAN_OFFSET_SECONDS = 12219292800
@@ -83,7 +84,7 @@ def ticks_to_timeuuid(ticks: Column, clock_seq: Column, node: Column) -> Column:
 # The same decoding in portable SQL (DuckDB dialect), for expected-result queries.
 # Yields NULL for text that is not a version-1 UUID.
 def timeuuid_time_sql(column: str = "create_time") -> str:
-    return (f"CASE WHEN regexp_full_match({column}, '{TIMEUUID_PATTERN[1:-1]}') THEN "
+    return (f"CASE WHEN regexp_full_match({column}, '{TIMEUUID_TEXT}') THEN "
             f"make_timestamp((((('0x' || substr({column}, 16, 3) || substr({column}, 10, 4) || "
             f"substr({column}, 1, 8))::BIGINT) // {TICKS_PER_SECOND}) - {GREGORIAN_OFFSET_SECONDS})"
             f" * 1000000) END")

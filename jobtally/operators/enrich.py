@@ -1,7 +1,6 @@
 """Joining the job dimension onto events and facts.
 
-The dimension is broadcast only after a bounded check proves it small: the
-check reads at most ``max_broadcast_rows + 1`` ids and stops. A larger
+The dimension is broadcast only after a count proves it small. A larger
 dimension goes through a shuffle join, where the adaptive executor splits a
 partition that a hot job makes too large, or, on request, the hot jobs are
 split off first and joined against a broadcast of just their rows
@@ -19,8 +18,8 @@ DEFAULT_MAX_BROADCAST_ROWS = 2_000_000
 
 
 def fits_broadcast(df: DataFrame, max_rows: int = DEFAULT_MAX_BROADCAST_ROWS) -> bool:
-    """True when ``df`` has at most ``max_rows`` rows, reading no more than that."""
-    return df.limit(max_rows + 1).count() <= max_rows
+    """True when ``df`` has at most ``max_rows`` rows; they are counted where they lie."""
+    return df.count() <= max_rows
 
 
 def sized_broadcast(df: DataFrame, max_rows: int = DEFAULT_MAX_BROADCAST_ROWS) -> DataFrame:

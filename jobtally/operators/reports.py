@@ -138,7 +138,7 @@ def job_clicks_moving_avg(rows: DataFrame, hours: int = 24) -> DataFrame:
     clicks need no placeholder rows.
     """
     hourly = (rows.where(F.col("custom_track") == CLICK)
-                  .select(_filled("job_id"), F.date_trunc("hour", "event_time").alias("hour_start"))
+                  .select(_filled("job_id"), F.date_trunc("hour", "event_time").cast("timestamp_ntz").alias("hour_start"))
                   .groupBy("job_id", "hour_start").agg(F.count(F.lit(1)).alias("clicks")))
     epoch = F.timestamp_diff("SECOND", F.expr("TIMESTAMP_NTZ '1970-01-01 00:00:00'"), F.col("hour_start"))
     w = Window.partitionBy("job_id").orderBy("_epoch").rangeBetween(-(hours - 1) * 3600, 0)
@@ -159,7 +159,7 @@ def arrival_lag_stats(rows: DataFrame, late_after_seconds: int = 60) -> DataFram
 
 def late_rows_by_hour(rows: DataFrame, closes_after_hours: int = 2) -> DataFrame:
     """Event hours that received rows ``closes_after_hours`` or more after they began."""
-    marked = (rows.withColumn("hour_start", F.date_trunc("hour", "event_time"))
+    marked = (rows.withColumn("hour_start", F.date_trunc("hour", "event_time").cast("timestamp_ntz"))
                   .withColumn("stored_at", stored_at("ts")))
     late = marked.where(F.col("stored_at") >=
                         F.timestamp_add("HOUR", F.lit(closes_after_hours), F.col("hour_start")))

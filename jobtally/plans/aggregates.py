@@ -48,7 +48,7 @@ def funnel_merge(spark: SparkSession, data_dir: str) -> DataFrame:
                            FN.qualified_hourly(rows), FN.unqualified_hourly(rows))
 
 
-_PATTERN_IN_TEMPLATE = TIMEUUID_PATTERN.replace("{", "{{").replace("}", "}}")
+_PATTERN_IN_TEMPLATE = TIMEUUID_PATTERN.replace("\\", "\\\\").replace("{", "{{").replace("}", "}}")
 
 # The click aggregate as Spark SQL text over a view of the log passed as
 # ``{events}``; the event time is decoded in SQL from the UUID fields.

@@ -12,6 +12,7 @@ from __future__ import annotations
 import json
 import logging
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,7 +21,7 @@ from jobtally.functions.timeuuid import is_timeuuid, timeuuid_to_timestamp
 from jobtally.operators.enrich import attach_company
 from jobtally.operators.funnel import funnel_hourly
 from jobtally.schemas import FACT_COLUMNS, FACT_SCHEMA, LOADED_FACT_COLUMNS, LOADED_FACT_SCHEMA
-from jobtally.session import prepare, run_dir, write_small_file
+from jobtally.session import path_exists, prepare, run_dir, write_small_file
 from jobtally.sources.tables import read_jobs, read_log
 
 log = logging.getLogger(__name__)
@@ -92,7 +93,7 @@ def hourly_facts(log_df: DataFrame, jobs: DataFrame, source_label: str = SOURCE_
     events = decode_and_screen(candidate_rows(log_df), observation)
     if only_hours is not None:
         events = (events.withColumn("_d", F.to_date("event_time")).withColumn("_h", F.hour("event_time"))
-                        .join(F.broadcast(only_hours.select(F.col("dates").alias("_d"), F.col("hours").alias("_h"))),
+                        .join(only_hours.select(F.col("dates").alias("_d"), F.col("hours").alias("_h")),
                               ["_d", "_h"], "left_semi")
                         .drop("_d", "_h"))
     measures = funnel_hourly(events, with_last_updated=with_last_updated)
@@ -112,9 +113,14 @@ def write_facts(facts: DataFrame, path: str, partition_by=("dates",), mode: str
 
 
 def read_facts(spark: SparkSession, path: str, with_last_updated: bool = False) -> DataFrame:
-    """A stored fact table in published column order, partition columns typed."""
+    """A stored fact table in published column order, partition columns typed.
+
+    A table that no load has written yet is empty.
+    """
     schema = LOADED_FACT_SCHEMA if with_last_updated else FACT_SCHEMA
     cols = LOADED_FACT_COLUMNS if with_last_updated else FACT_COLUMNS
+    if not path_exists(spark, path):
+        return spark.createDataFrame([], schema).select(*cols)
     return spark.read.schema(schema).parquet(path).select(*cols)
 
 
@@ -130,7 +136,10 @@ def hourly_facts_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     facts = hourly_facts(read_log(spark, data_dir), read_jobs(spark, data_dir), observation=observation)
     out = run_dir(spark, "hourly_facts")
     write_facts(facts, out)
-    metrics = observation.get
+    try:
+        metrics = observation.get
+    except Py4JJavaError:  # Spark has no metrics where no row came by
+        metrics = {"invalid_uuid_rows": 0, "candidate_rows": 0}
     report = {"invalid_uuid_rows": metrics.get("invalid_uuid_rows"),
               "candidate_rows": metrics.get("candidate_rows")}
     write_small_file(spark, f"{out}/_load_report.json", json.dumps(report) + "\n")

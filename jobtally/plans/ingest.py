@@ -37,8 +37,9 @@ def tracking_ingest_validated(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land the first delivery; return the accepted event table."""
     prepare(spark)
     out = run_dir(spark, "ingest")
-    land(read_log(spark, data_dir), f"{out}/events", f"{out}/quarantine")
-    return spark.read.parquet(f"{out}/events").select(*VALIDATED_COLUMNS)
+    log_df = read_log(spark, data_dir)
+    land(log_df, f"{out}/events", f"{out}/quarantine")
+    return spark.read.schema(validate(log_df).schema).parquet(f"{out}/events").select(*VALIDATED_COLUMNS)
 
 
 TRACKING_INGEST_VALIDATED_SQL = """

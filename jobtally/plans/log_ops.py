@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from jobtally.functions import events as E
-from jobtally.functions.timeuuid import (TIMEUUID_PATTERN, is_timeuuid, ticks_to_timeuuid,
+from jobtally.functions.timeuuid import (TIMEUUID_TEXT, is_timeuuid, ticks_to_timeuuid,
                                          timestamp_to_ticks, timeuuid_time_sql, timeuuid_to_timestamp)
 from jobtally.operators.enrich import attach_company
 from jobtally.schemas import TRACKING_COLUMNS
@@ -101,7 +101,7 @@ def hour_buckets(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # Expected results as SQL (DuckDB).
 _COLS = ", ".join(TRACKING_COLUMNS)
-_VALID = f"regexp_full_match(create_time, '{TIMEUUID_PATTERN[1:-1]}')"
+_VALID = f"regexp_full_match(create_time, '{TIMEUUID_TEXT}')"
 
 TRACKING_SCAN_SQL = f"SELECT {_COLS} FROM tracking"
 JOB_DIMENSION_READ_SQL = "SELECT id AS job_id, company_id, group_id, campaign_id FROM job"

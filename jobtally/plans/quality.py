@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from jobtally.functions.events import COUNTED_TYPES, loadable, loadable_cte
-from jobtally.functions.timeuuid import TIMEUUID_PATTERN
+from jobtally.functions.timeuuid import TIMEUUID_TEXT
 from jobtally.operators import quality as Q
 from jobtally.plans.facts import hourly_facts, hourly_facts_sql
 from jobtally.schemas import TRACKING_COLUMNS, TRACKING_SCHEMA
@@ -26,7 +26,7 @@ def invalid_events_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     rejects = Q.load_rejects(read_log(spark, data_dir))
     out = run_dir(spark, "quarantine")
     rejects.write.mode("overwrite").partitionBy("reason").parquet(out)
-    return spark.read.parquet(out).select(*TRACKING_COLUMNS, "reason")
+    return spark.read.schema(rejects.schema).parquet(out).select(*TRACKING_COLUMNS, "reason")
 
 
 def duplicate_events(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -62,7 +62,7 @@ def event_type_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 # Expected results as SQL (DuckDB).
-_VALID = f"regexp_full_match(create_time, '{TIMEUUID_PATTERN[1:-1]}')"
+_VALID = f"regexp_full_match(create_time, '{TIMEUUID_TEXT}')"
 _TYPES = ", ".join(f"'{t}'" for t in COUNTED_TYPES)
 _COLS = ", ".join(TRACKING_COLUMNS)
 _ALL = "(SELECT * FROM tracking UNION ALL SELECT * FROM tracking_next)"

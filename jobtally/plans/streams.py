@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from jobtally.functions.events import loadable_cte
-from jobtally.functions.timeuuid import TIMEUUID_PATTERN
+from jobtally.functions.timeuuid import TIMEUUID_TEXT
 from jobtally.plans.facts import hourly_facts_sql
 from jobtally.plans.quality import INVALID_EVENTS_QUARANTINE_SQL
 from jobtally.schemas import FACT_COLUMNS, TRACKING_COLUMNS
@@ -97,7 +97,7 @@ SELECT lower(create_time) AS event_id, {_COLS} FROM (
              job_id ASC NULLS FIRST, publisher_id ASC NULLS FIRST, group_id ASC NULLS FIRST,
              campaign_id ASC NULLS FIRST, create_time) AS rn
   FROM (SELECT *, 0 AS delivery FROM tracking UNION ALL SELECT *, 1 AS delivery FROM tracking_next)
-  WHERE regexp_full_match(create_time, '{TIMEUUID_PATTERN[1:-1]}')) WHERE rn = 1"""
+  WHERE regexp_full_match(create_time, '{TIMEUUID_TEXT}')) WHERE rn = 1"""
 
 STREAM_QUARANTINE_INVALID_SQL = (INVALID_EVENTS_QUARANTINE_SQL
                                  .replace("FROM tracking)", "FROM (SELECT * FROM tracking UNION ALL "

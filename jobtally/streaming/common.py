@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from jobtally.schemas import TRACKING_SCHEMA
-from jobtally.session import path_exists
+from jobtally.session import path_exists, remove_dir
 
 ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
@@ -70,10 +70,11 @@ def upsert_partitions(batch: DataFrame, table: str, key: list[str], partition_by
         parts = spark.createDataFrame(touched, batch.select(*partition_by).schema)
         existing = spark.read.schema(batch.schema).parquet(table).join(F.broadcast(parts), partition_by, "left_semi")
         merged = existing.join(batch.select(*key), key, "left_anti").unionByName(batch)
-        merged.write.mode("overwrite").partitionBy(*partition_by).parquet(staging)
+        merged.hint("rebalance", *partition_by).write.mode("overwrite").partitionBy(*partition_by).parquet(staging)
     finally:
         batch.unpersist()
     _publish(spark, staging, table, batch.schema, partition_by)
+    remove_dir(spark, staging)  # written above, and published
 
 
 def _publish(spark: SparkSession, staging: str, table: str, schema, partition_by: list[str]) -> None:

@@ -25,22 +25,13 @@ from jobtally.schemas import FACT_COLUMNS, GRAIN
 from jobtally.streaming.common import log_stream, upsert_partitions, use_rocksdb_state
 
 
-def running_totals(stream: DataFrame, allowed_lateness: str | None = None) -> DataFrame:
+def running_totals(stream: DataFrame) -> DataFrame:
     """Streaming per-key totals of the raw measures.
 
-    Without ``allowed_lateness`` every key stays in state for good, so no
-    event is ever dropped, however late. With it (for example ``"3 days"``)
-    the event time carries a watermark and the hour window joins the
-    grouping, so an hour's state is dropped once the watermark passes it;
-    rows later than that are ignored by the stream and left to replace-mode
-    batch loads, which recompute their hours from the log.
+    Every key stays in state for good, so no event is ever dropped, however late.
     """
     rows = keyed(loadable(stream))
     keys = list(GRAIN)
-    if allowed_lateness:
-        rows = (rows.withColumn("_event_ts", F.col("event_time").cast("timestamp"))
-                    .withWatermark("_event_ts", allowed_lateness))
-        keys.append(F.window("_event_ts", "1 hour").alias("_hour"))
     return rows.groupBy(*keys).agg(
         count_type(UNQUALIFIED).alias("disqualified_application"),
         count_type(QUALIFIED).alias("qualified_application"),
@@ -62,14 +53,12 @@ def shape_facts(totals: DataFrame, jobs: DataFrame, source_label: str = SOURCE_L
 
 def start_hourly_facts_stream(spark: SparkSession, source: str, jobs: Callable[[], DataFrame], table: str,
                               checkpoint: str, available_now: bool = True,
-                              interval: str = "30 seconds", allowed_lateness: str | None = None) -> StreamingQuery:
+                              interval: str = "30 seconds") -> StreamingQuery:
     """Start (or resume from ``checkpoint``) the stream that upserts facts into ``table``.
 
-    ``jobs`` is called for every micro-batch, so dimension changes are seen.
-    See :func:`running_totals` for ``allowed_lateness``.
-    """
+    ``jobs`` is called for every micro-batch, so dimension changes are seen.    """
     use_rocksdb_state(spark)
-    totals = running_totals(log_stream(spark, source), allowed_lateness)
+    totals = running_totals(log_stream(spark, source))
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         facts = shape_facts(batch, jobs())

@@ -30,7 +30,7 @@ def test_upsert_replaces_keys_and_retries_from_staging(spark, tmp_path):
     assert read() == want
 
 
-def test_facts_stream_with_bounded_state_keeps_rows_within_lateness(spark, small_dir, tmp_path):
+def test_facts_stream_over_a_log_folder_leaves_no_staging(spark, small_dir, tmp_path):
     from jobtally.plans.facts import hourly_facts_sql
     from jobtally.sources.tables import read_jobs, read_log
     from jobtally.streaming.common import deliver_and_run
@@ -39,7 +39,7 @@ def test_facts_stream_with_bounded_state_keeps_rows_within_lateness(spark, small
     deliveries = [read_log(spark, small_dir, (t,)) for t in ("tracking", "tracking_next")]
     deliver_and_run(spark, deliveries, f"{root}/log",
                     lambda: start_hourly_facts_stream(spark, f"{root}/log", lambda: read_jobs(spark, small_dir),
-                                                      f"{root}/facts", f"{root}/ck", allowed_lateness="60 days"))
+                                                      f"{root}/facts", f"{root}/ck"))
     from jobtally.schemas import FACT_COLUMNS
     assert_same(spark.read.parquet(f"{root}/facts").select(*FACT_COLUMNS), small_dir,
                 hourly_facts_sql(("tracking", "tracking_next")))
