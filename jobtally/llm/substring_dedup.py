@@ -8,6 +8,7 @@ Stretches that repeat are settled as a whole; the suffixes of the others are sor
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
@@ -20,7 +21,7 @@ from jobtally.llm.suffix_sort import shared_prefixes, words_at
 from jobtally.llm.tables import map_texts
 
 LENGTH = 50
-SHORT = 16                 # bytes of the hashed substrings
+SHORT = 12                 # bytes of the hashed substrings
 TEXT_AT_ONCE = 8_000_000   # bytes of text that a task cuts up together
 SHARD_TEXT = 4_000_000     # bytes of text behind each shard
 SPAN_BITS = 20             # a removed span is start * 2^20 + size
@@ -53,28 +54,33 @@ def stretches(text: bytes, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray, np
 WORD_STEP = SHORT - 8
 
 
-def _pack(spans: list[tuple[int, int, int]], rows: list[tuple[int, int, bytes]]) -> bytes:
-    """Settled spans ``doc, start, end`` and open stretches ``doc, start, bytes`` as one compressed value."""
+def _pack(spans: list[tuple[int, int, int]], rows: list[tuple[int, int, bytes, int]]) -> bytes:
+    """Settled spans ``doc, start, end`` and open stretches as one compressed value.
+
+    A stretch is ``doc, start, bytes, mark``; equal strings lie in stretches of equal mark.
+    """
     parts = [np.array([len(spans), len(rows)], np.int64), np.array(spans, np.int64),
-             np.array([r[:2] for r in rows], np.int64), np.array([len(r[2]) for r in rows], np.int64)]
-    return zstandard.compress(b"".join([*(p.tobytes() for p in parts), *(r[2] for r in rows)]), 1)
+             np.array([r[:2] for r in rows], np.int64), np.array([len(r[2]) for r in rows], np.int64), np.array([r[3] for r in rows], np.uint32)]
+    return zstandard.compress(b"".join([*(p.tobytes() for p in parts), *(r[2] for r in rows)]), 3)
 
 
-def _unpack(data: bytes) -> tuple[np.ndarray, list[tuple[int, int, bytes]]]:
+def _unpack(data: bytes) -> tuple[np.ndarray, list[tuple[int, int, bytes, int]]]:
     data = zstandard.decompress(data)
-    n, m = np.frombuffer(data, np.int64, 2)
+    n, m = np.frombuffer(data, np.int64, 2).tolist()
     numbers = np.frombuffer(data, np.int64, 3 * n + 3 * m, 16)
+    marks = np.frombuffer(data, np.uint32, m, 16 + numbers.nbytes).tolist()
     places, sizes = numbers[3 * n:3 * n + 2 * m].reshape(-1, 2).tolist(), numbers[3 * n + 2 * m:]
-    cuts = (16 + 8 * len(numbers) + np.concatenate([[0], np.cumsum(sizes)])).tolist()
-    return numbers[:3 * n].reshape(-1, 3), [(d, s, data[a:b]) for (d, s), a, b in zip(places, cuts, cuts[1:])]
+    cuts = (16 + numbers.nbytes + 4 * m + np.concatenate([[0], np.cumsum(sizes)])).tolist()
+    return numbers[:3 * n].reshape(-1, 3), [
+        (d, s, data[a:b], mark) for (d, s), a, b, mark in zip(places, cuts, cuts[1:], marks)]
 
 
-def settle(rows: list[tuple[int, int, bytes]]) -> tuple[list[tuple[int, int, int]], list[tuple[int, int, bytes]]]:
+def settle(rows: list[tuple[int, int, bytes, int]]) -> tuple[list[tuple[int, int, int]], list[tuple[int, int, bytes, int]]]:
     """Split stretches into those that a smaller doc_id has too, as spans, and the rest."""
     first: dict[bytes, int] = {}
     spans, left = [], []
     for row in sorted(rows, key=lambda r: r[0]):
-        doc, start, text = row
+        doc, start, text, _ = row
         if first.setdefault(text, doc) < doc:
             if spans and spans[-1][0] == doc and spans[-1][1] <= start <= spans[-1][2]:
                 spans[-1] = (doc, spans[-1][1], max(spans[-1][2], start + len(text)))
@@ -85,9 +91,11 @@ def settle(rows: list[tuple[int, int, bytes]]) -> tuple[list[tuple[int, int, int
     return spans, left
 
 
-def sorted_spans(rows: list[tuple[int, int, bytes]]) -> np.ndarray:
+def sorted_spans(rows: list[tuple[int, int, bytes, int]]) -> np.ndarray:
     """Spans ``doc, start, end`` of strings in these stretches that also occur at a smaller doc_id."""
-    if len(rows) < 2:
+    shared = Counter([r[3] for r in rows])
+    rows = [r for r in rows if shared[r[3]] > 1]
+    if not rows:
         return np.zeros((0, 3), np.int64)
     docs, places = (np.array(x, np.int64) for x in zip(*[r[:2] for r in rows]))
     sizes = np.array([len(r[2]) for r in rows])
@@ -140,15 +148,15 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
             doc = np.searchsorted(ends, starts, "right")
             shift = np.array([offset for _, offset, _ in taken]) - np.concatenate([[0], ends[:-1]])
             begins = (starts + shift[doc]).tolist()
-            rows = [(numbers[taken[d][0]], s, joined[a:b]) for d, s, a, b in
-                    zip(doc.tolist(), begins, starts.tolist(), stops.tolist())]
-            shard_of = dict(zip([r[2] for r in rows], (hashes % np.uint64(shards)).tolist()))
+            marks = (hashes >> np.uint64(40)).tolist()
+            rows = [(numbers[taken[d][0]], s, joined[a:b], mark) for d, s, a, b, mark in
+                    zip(doc.tolist(), begins, starts.tolist(), stops.tolist(), marks)]
             spans, left = settle(rows)
             by_shard: dict[int, tuple[list, list]] = {}
             for span in spans:
                 by_shard.setdefault(span[0] % shards, ([], []))[0].append(span)
             for row in left:
-                by_shard.setdefault(shard_of[row[2]], ([], []))[1].append(row)
+                by_shard.setdefault(row[3] % shards, ([], []))[1].append(row)
             made += [(shard, _pack(*parts)) for shard, parts in by_shard.items()]
         return {"shard": [m[0] for m in made], "packed": [m[1] for m in made]}
 
