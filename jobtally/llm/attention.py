@@ -44,11 +44,15 @@ class CausalAttention:
         q, k, v = x @ (p["query"] / SIZE ** 0.5), x @ p["key"], x @ p["value"]
         a = q @ k.transpose(0, 2, 1)
         a += _MASK
-        np.exp(a - a.max(-1, keepdims=True), out=a)
+        a -= a.max(-1, keepdims=True)
+        np.exp(a, out=a)
         a /= a.sum(-1, keepdims=True)
         z = a @ v
-        h = np.maximum(z @ p["seen"] + x @ p["now"], 0)
-        logits = h @ p["out"] + p["bias"]
+        h = z @ p["seen"]
+        h += x @ p["now"]
+        np.maximum(h, 0, out=h)
+        logits = h @ p["out"]
+        logits += p["bias"]
         logits -= logits.max(-1, keepdims=True)
         return logits, x, q, k, v, a, z, h
 

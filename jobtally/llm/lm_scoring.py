@@ -8,6 +8,7 @@ texts is given beside it as a yardstick.
 
 from __future__ import annotations
 
+import math
 from collections import Counter
 
 import numpy as np
@@ -23,7 +24,7 @@ from jobtally.session import remove_dir, run_dir
 
 FOLDS, HELD_FOLD = 7, 2   # documents of this fold are not learned from
 TRAIN_DOCS = 3_000        # documents, about, whose windows train the attention model
-OWN_CLASSES, SHARED_CLASSES = 40, 24
+OWN_CLASSES, SHARED_CLASSES = 64, 32
 FREQUENT = 1_000_000      # words above this fraction of the corpus are looked up in memory: fewer than FREQUENT
 SCORED_AT_ONCE = 256      # windows
 
@@ -82,18 +83,24 @@ def _base_scores(docs: DataFrame, counts: DataFrame, train_docs: int) -> DataFra
     total, distinct = counts.agg(F.sum("count"), F.count("*")).first()
     total = (total or 0) + train_docs  # every training text has one end
     distinct += train_docs > 0
-    frequent = {bytes(r[0]): r[1] for r in counts.where(F.col("count") > total / FREQUENT).collect()}
+    frequent = {bytes(r[0]): math.log10(r[1] + 1) for r in counts.where(F.col("count") > total / FREQUENT).collect()}
     known = docs.sparkSession.sparkContext.broadcast(frequent)
 
     def produce(texts, ids):
         common, rows = known.value, []
         for k, text in enumerate(texts):
             words = Counter((text or b"").lower().split())
-            here = words.keys() & common.keys()
-            sums = sum(words[w] * np.log10(common[w] + 1.0) for w in here) + np.log10(train_docs + 1.0)
+            seen, sums, rare = int(train_docs > 0), math.log10(train_docs + 1), []
+            for word, n in words.items():
+                value = common.get(word)
+                if value is None:
+                    rare.append((k, word, n, None, None))
+                else:
+                    seen += n
+                    sums += n * value
             # The sums travel in a row of their own; no word has a space, so it meets no count.
-            rows.append((k, b" %d" % (hash(text) % 1_000_003), sum(words.values()) + 1, sum(words[w] for w in here) + (train_docs > 0), sums))
-            rows += [(k, w, n, None, None) for w, n in words.items() if w not in here]
+            rows.append((k, b" %d" % (hash(text) % 1_000_003), words.total() + 1, seen, sums))
+            rows += rare
         place, word, n, seen, part = zip(*rows)
         return {"doc_id": ids.take(pa.array(place)), "word": word, "n": n, "seen": seen, "part": part}
 
