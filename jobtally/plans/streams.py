@@ -19,6 +19,7 @@ from jobtally.sources.tables import read_jobs, read_log
 from jobtally.streaming.common import deliver_and_run
 from jobtally.streaming.dedup_stream import DEDUP_COLUMNS, start_dedup_stream
 from jobtally.streaming.facts_stream import start_hourly_facts_stream
+from jobtally.streaming.late_alerts import read_alerts, start_late_alerts
 from jobtally.streaming.quarantine_stream import start_quarantine_stream
 from jobtally.streaming.windows import start_windowed_clicks
 
@@ -72,6 +73,15 @@ def stream_quarantine_invalid(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(f"{root}/out").select(*TRACKING_COLUMNS, "reason")
 
 
+def stream_late_event_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per micro-batch, its events and those whose hour an earlier micro-batch had published."""
+    prepare(spark)
+    root = run_dir(spark, "late_alerts_stream")
+    deliver_and_run(spark, _deliveries(spark, data_dir), f"{root}/log",
+                    lambda: start_late_alerts(spark, f"{root}/log", f"{root}/out", f"{root}/checkpoint"))
+    return read_alerts(spark, f"{root}/out")
+
+
 # Expected results as SQL (DuckDB) for the streams' final sinks.
 _L = f"WITH {loadable_cte(DELIVERIES)}"
 _COLS = ", ".join(TRACKING_COLUMNS)
@@ -102,3 +112,12 @@ SELECT lower(create_time) AS event_id, {_COLS} FROM (
 STREAM_QUARANTINE_INVALID_SQL = (INVALID_EVENTS_QUARANTINE_SQL
                                  .replace("FROM tracking)", "FROM (SELECT * FROM tracking UNION ALL "
                                                             "SELECT * FROM tracking_next))"))
+
+STREAM_LATE_EVENT_ALERTS_SQL = f"""
+WITH marked AS (SELECT *, 0 AS batch FROM tracking UNION ALL SELECT *, 1 FROM tracking_next),
+{loadable_cte(("marked",))},
+hourly AS (SELECT batch, date_trunc('hour', event_time) AS h, count(*) AS n FROM loadable GROUP BY 1, 2)
+SELECT CAST(b.batch AS BIGINT) AS batch, CAST(coalesce(sum(n), 0) AS BIGINT) AS events,
+       CAST(coalesce(sum(n) FILTER (WHERE b.batch = 1 AND h IN (SELECT h FROM hourly WHERE batch = 0)), 0) AS BIGINT)
+         AS late_events
+FROM (VALUES (0), (1)) b(batch) LEFT JOIN hourly USING (batch) GROUP BY 1"""

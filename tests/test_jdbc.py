@@ -58,3 +58,25 @@ def test_publish_replaces_rather_than_duplicates(spark, small_dir, derby):
     for _ in range(2):
         W.publish(spark, facts, derby, "facts_by_day")
     assert_same(W.read_table(spark, derby, "facts_by_day").select(*facts.columns), small_dir, HOURLY_FACTS_BATCH_SQL)
+
+
+def test_statements_quote_names_as_the_database_does(spark):
+    def of(url, keys):
+        return W.swap_statements(spark, url, "facts", "staged", ["dates", "clicks"], keys)
+
+    assert of("jdbc:mysql://host/db", ()) == ["INSERT INTO facts (`dates`, `clicks`) SELECT `dates`, `clicks` FROM staged"]
+    assert "s.`dates` = facts.`dates`" in of("jdbc:mysql://host/db", ("dates",))[0]
+    assert 's."dates" = facts."dates"' in of("jdbc:postgresql://host/db", ("dates",))[0]
+
+
+def test_failed_poll_adds_nothing_and_the_next_one_loads_all(spark, small_dir, derby, monkeypatch):
+    jobs, log = read_jobs(spark, small_dir), read_log(spark, small_dir)
+    make = W.swap_statements
+    monkeypatch.setattr(W, "swap_statements", lambda *a: make(*a) + ["INSERT INTO no_such_table VALUES (1)"])
+    with pytest.raises(Exception, match="NO_SUCH_TABLE"):
+        I.load_append_jdbc(spark, log, jobs, derby, "facts")
+    assert W.read_table(spark, derby, "facts").count() == 0
+    monkeypatch.undo()
+    assert I.load_append_jdbc(spark, log, jobs, derby, "facts").watermark_after == "2026-05-27 23:59:59"
+    assert not I.load_append_jdbc(spark, log, jobs, derby, "facts").loaded
+    assert_same(W.read_table(spark, derby, "facts"), small_dir, hourly_facts_sql(("tracking",), with_last_updated=True))

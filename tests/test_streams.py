@@ -4,7 +4,7 @@ from jobtally.plans import streams as P
 from tests.oracle import assert_same
 
 STREAMS = ["hourly_facts_stream", "stream_publisher_hourly_clicks", "stream_campaign_sliding_spend",
-           "stream_dedup_tracking", "stream_quarantine_invalid"]
+           "stream_dedup_tracking", "stream_quarantine_invalid", "stream_late_event_alerts"]
 
 
 @pytest.mark.parametrize("name", STREAMS)
@@ -43,3 +43,14 @@ def test_facts_stream_over_a_log_folder_leaves_no_staging(spark, small_dir, tmp_
     from jobtally.schemas import FACT_COLUMNS
     assert_same(spark.read.parquet(f"{root}/facts").select(*FACT_COLUMNS), small_dir,
                 hourly_facts_sql(("tracking", "tracking_next")))
+
+
+def test_repeated_batch_of_late_alerts_changes_nothing(spark, small_dir, tmp_path):
+    from jobtally.sources.tables import read_log
+    from jobtally.streaming.late_alerts import read_alerts, record_batch
+    first, second = (read_log(spark, small_dir, (t,)) for t in ("tracking", "tracking_next"))
+    record_batch(first, 0, str(tmp_path))
+    record_batch(first, 0, str(tmp_path))
+    record_batch(second.limit(0), 1, str(tmp_path))
+    found = sorted(tuple(r) for r in read_alerts(spark, str(tmp_path)).collect())
+    assert found[0][1] > 0 and [r[2] for r in found] == [0, 0] and found[1] == (1, 0, 0)
