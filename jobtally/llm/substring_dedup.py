@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from collections import Counter
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -21,7 +22,7 @@ from jobtally.llm.suffix_sort import shared_prefixes, words_at
 from jobtally.llm.tables import map_texts
 
 LENGTH = 50
-SHORT = 12                 # bytes of the hashed substrings
+SHORT = 10                 # bytes of the hashed substrings
 TEXT_AT_ONCE = 8_000_000   # bytes of text that a task cuts up together
 SHARD_TEXT = 4_000_000     # bytes of text behind each shard
 SPAN_BITS = 20             # a removed span is start * 2^20 + size
@@ -41,7 +42,7 @@ def stretches(text: bytes, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray, np
         least = np.minimum(least[:-step], least[step:])
         width += step
     # least[p] is now the smallest hash within the string that starts at p.
-    doc = np.searchsorted(ends, np.arange(len(least)), "right")
+    doc = np.repeat(np.arange(len(ends)), np.diff(ends, prepend=0))[:len(least)]
     inside = np.arange(len(least)) + LENGTH <= ends[np.minimum(doc, len(ends) - 1)]
     first = np.ones(len(least), bool)
     first[1:] = (least[1:] != least[:-1]) | (doc[1:] != doc[:-1])
@@ -57,22 +58,26 @@ WORD_STEP = SHORT - 8
 def _pack(spans: list[tuple[int, int, int]], rows: list[tuple[int, int, bytes, int]]) -> bytes:
     """Settled spans ``doc, start, end`` and open stretches as one compressed value.
 
-    A stretch is ``doc, start, bytes, mark``; equal strings lie in stretches of equal mark.
+    A stretch is ``doc, start, bytes, mark``; equal strings lie in stretches of equal mark. Numbers
+    are stored by column and byte, the highest bytes of all first, which compresses far better.
     """
-    parts = [np.array([len(spans), len(rows)], np.int64), np.array(spans, np.int64),
-             np.array([r[:2] for r in rows], np.int64), np.array([len(r[2]) for r in rows], np.int64), np.array([r[3] for r in rows], np.uint32)]
-    return zstandard.compress(b"".join([*(p.tobytes() for p in parts), *(r[2] for r in rows)]), 3)
+    docs, starts, texts, marks = zip(*rows) if rows else ((),) * 4
+    numbers = np.concatenate([np.array(spans, ">i8").reshape(-1, 3).T.ravel(),
+                              *(np.array(x, ">i8") for x in (docs, starts, marks, [len(t) for t in texts]))]).astype(">i8")
+    planes = numbers.view(np.uint8).reshape(-1, 8).T.tobytes()
+    return zstandard.compress(b"".join([np.array([len(spans), len(rows)], np.int64).tobytes(), planes, *texts]), 3)
 
 
 def _unpack(data: bytes) -> tuple[np.ndarray, list[tuple[int, int, bytes, int]]]:
     data = zstandard.decompress(data)
     n, m = np.frombuffer(data, np.int64, 2).tolist()
-    numbers = np.frombuffer(data, np.int64, 3 * n + 3 * m, 16)
-    marks = np.frombuffer(data, np.uint32, m, 16 + numbers.nbytes).tolist()
-    places, sizes = numbers[3 * n:3 * n + 2 * m].reshape(-1, 2).tolist(), numbers[3 * n + 2 * m:]
-    cuts = (16 + numbers.nbytes + 4 * m + np.concatenate([[0], np.cumsum(sizes)])).tolist()
-    return numbers[:3 * n].reshape(-1, 3), [
-        (d, s, data[a:b], mark) for (d, s), a, b, mark in zip(places, cuts, cuts[1:], marks)]
+    size = 3 * n + 4 * m
+    planes = np.frombuffer(data, np.uint8, 8 * size, 16).reshape(8, size)
+    numbers = np.ascontiguousarray(planes.T).view(">i8").ravel().astype(np.int64)
+    docs, starts, marks, sizes = numbers[3 * n:].reshape(4, m)
+    cuts = (16 + 8 * size + np.concatenate([[0], np.cumsum(sizes)])).tolist()
+    texts = [data[a:b] for a, b in zip(cuts, cuts[1:])]
+    return numbers[:3 * n].reshape(3, n).T, list(zip(docs.tolist(), starts.tolist(), texts, marks.tolist()))
 
 
 def settle(rows: list[tuple[int, int, bytes, int]]) -> tuple[list[tuple[int, int, int]], list[tuple[int, int, bytes, int]]]:
@@ -105,10 +110,11 @@ def sorted_spans(rows: list[tuple[int, int, bytes, int]]) -> np.ndarray:
     same = shared_prefixes(b"".join([r[2] for r in rows]), offsets[row] + within, LENGTH)
     if not same:
         return np.zeros((0, 3), np.int64)
-    members = np.concatenate([np.array(x) for x in same])
-    begins = np.cumsum([0, *[len(x) for x in same[:-1]]])
+    shares = np.array([len(x) for x in same])
+    members = np.fromiter(chain.from_iterable(same), np.int64, shares.sum())
+    begins = np.cumsum(shares) - shares
     owner = docs[row[members]]
-    later = members[owner > np.repeat(np.minimum.reduceat(owner, begins), [len(x) for x in same])]
+    later = members[owner > np.repeat(np.minimum.reduceat(owner, begins), shares)]
     later.sort()
     starts = np.flatnonzero(np.diff(later, prepend=-2) != 1) if len(later) else later
     starts = np.union1d(starts, np.flatnonzero(np.diff(row[later], prepend=-1) != 0)) if len(later) else starts

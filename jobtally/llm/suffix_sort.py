@@ -16,7 +16,7 @@ def words_at(data: bytes) -> np.ndarray:
     return found
 
 
-def shared_prefixes(data: bytes, starts: np.ndarray, length: int, shallow: int = 24) -> list[list[int]]:
+def shared_prefixes(data: bytes, starts: np.ndarray, length: int, shallow: int = 32) -> list[list[int]]:
     """Sort suffixes and return those that share their first ``length`` bytes with another.
 
     ``starts`` are the suffixes' places in ``data``; each must have ``length`` bytes. The result
@@ -28,7 +28,12 @@ def shared_prefixes(data: bytes, starts: np.ndarray, length: int, shallow: int =
     words, order, group = words_at(data), np.arange(len(starts)), np.zeros(len(starts), np.int64)
     for depth in range(0, min(shallow, length - WORD + 1), WORD):
         keys = words[starts[order] + depth]
-        sort = np.argsort(keys, kind="stable") if not depth else np.lexsort((keys, group))
+        sort = np.argsort(keys)
+        if depth:  # by group first: number the keys in order and sort both numbers as one
+            ranked = keys[sort]
+            rank = np.empty(len(sort), np.int64)
+            rank[sort] = np.cumsum(np.concatenate([[0], ranked[1:] != ranked[:-1]]))
+            sort = np.argsort(group << 32 | rank)
         order, keys, group = order[sort], keys[sort], group[sort]
         new = np.ones(len(order) + 1, bool)
         new[1:-1] = (keys[1:] != keys[:-1]) | (group[1:] != group[:-1])
@@ -36,10 +41,19 @@ def shared_prefixes(data: bytes, starts: np.ndarray, length: int, shallow: int =
         group, order, sorted_to = np.cumsum(new[:-1])[tied], order[tied], depth + WORD
         if not len(order):
             return []
-    found = []
-    for members in np.split(order, np.flatnonzero(group[1:] != group[:-1]) + 1):
+    begins = np.flatnonzero(np.diff(group, prepend=group[0] - 1))
+    leader = np.repeat(starts[order[begins]], np.diff(np.append(begins, len(order))))
+    equal = np.ones(len(order), bool)
+    for depth in [*range(sorted_to, length - WORD, WORD), length - WORD]:
+        equal &= words[starts[order] + depth] == words[leader + depth]
+    settled = np.logical_and.reduceat(equal, begins).tolist()  # nothing is left to order in these groups
+    found, members, cuts = [], order.tolist(), [*begins.tolist(), len(order)]
+    for a, b, done in zip(cuts, cuts[1:], settled):
+        if done:
+            found.append(members[a:b])
+            continue
         trie = BlindTrie(length - sorted_to)
-        for k, start in zip(members.tolist(), (starts[members] + sorted_to).tolist()):
+        for k, start in zip(members[a:b], (starts[order[a:b]] + sorted_to).tolist()):
             trie.add(data[start:start + length - sorted_to], k)
         found += [same for same in trie.leaves() if len(same) > 1]
     return found
