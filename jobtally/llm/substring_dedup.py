@@ -25,6 +25,7 @@ LENGTH = 50
 SHORT = 10                 # bytes of the hashed substrings
 TEXT_AT_ONCE = 8_000_000   # bytes of text that a task cuts up together
 SHARD_TEXT = 4_000_000     # bytes of text behind each shard
+MARK_BITS = 20             # of a stretch's hash that tell it apart within its shard; the others name the shard
 SPAN_BITS = 20             # a removed span is start * 2^20 + size
 
 
@@ -58,26 +59,35 @@ WORD_STEP = SHORT - 8
 def _pack(spans: list[tuple[int, int, int]], rows: list[tuple[int, int, bytes, int]]) -> bytes:
     """Settled spans ``doc, start, end`` and open stretches as one compressed value.
 
-    A stretch is ``doc, start, bytes, mark``; equal strings lie in stretches of equal mark. Numbers
+    A stretch is ``doc, start, bytes, mark``; equal strings lie in stretches of equal mark, of which
+    the lowest MARK_BITS are kept. Numbers
     are stored by column and byte, the highest bytes of all first, which compresses far better.
     """
     docs, starts, texts, marks = zip(*rows) if rows else ((),) * 4
+    marks = np.array(marks, np.int64) & (1 << MARK_BITS) - 1
     numbers = np.concatenate([np.array(spans, ">i8").reshape(-1, 3).T.ravel(),
                               *(np.array(x, ">i8") for x in (docs, starts, marks, [len(t) for t in texts]))]).astype(">i8")
     planes = numbers.view(np.uint8).reshape(-1, 8).T.tobytes()
     return zstandard.compress(b"".join([np.array([len(spans), len(rows)], np.int64).tobytes(), planes, *texts]), 3)
 
 
-def _unpack(data: bytes) -> tuple[np.ndarray, list[tuple[int, int, bytes, int]]]:
-    data = zstandard.decompress(data)
-    n, m = np.frombuffer(data, np.int64, 2).tolist()
-    size = 3 * n + 4 * m
-    planes = np.frombuffer(data, np.uint8, 8 * size, 16).reshape(8, size)
-    numbers = np.ascontiguousarray(planes.T).view(">i8").ravel().astype(np.int64)
-    docs, starts, marks, sizes = numbers[3 * n:].reshape(4, m)
-    cuts = (16 + 8 * size + np.concatenate([[0], np.cumsum(sizes)])).tolist()
-    texts = [data[a:b] for a, b in zip(cuts, cuts[1:])]
-    return numbers[:3 * n].reshape(3, n).T, list(zip(docs.tolist(), starts.tolist(), texts, marks.tolist()))
+def _unpack(packed: list[bytes]) -> tuple[list[np.ndarray], list[tuple[int, int, bytes, int]]]:
+    """The settled spans of a shard, and its stretches whose mark another one has too."""
+    opened, spans = [], []
+    for data in map(zstandard.decompress, packed):
+        n, m = np.frombuffer(data, np.int64, 2).tolist()
+        size = 3 * n + 4 * m
+        planes = np.frombuffer(data, np.uint8, 8 * size, 16).reshape(8, size)
+        numbers = np.ascontiguousarray(planes.T).view(">i8").ravel().astype(np.int64)
+        spans.append(numbers[:3 * n].reshape(3, n).T)
+        opened.append((data, numbers[3 * n:].reshape(4, m), 16 + 8 * size))
+    times, rows = np.bincount(np.concatenate([numbers[2] for _, numbers, _ in opened])), []
+    for data, (docs, starts, marks, sizes), begin in opened:
+        ends = begin + np.cumsum(sizes)
+        wanted = times[marks] > 1
+        rows += [(doc, start, data[a:b], mark) for doc, start, a, b, mark in zip(
+            *(x[wanted].tolist() for x in (docs, starts, ends - sizes, ends, marks)))]
+    return spans, rows
 
 
 def settle(rows: list[tuple[int, int, bytes, int]]) -> tuple[list[tuple[int, int, int]], list[tuple[int, int, bytes, int]]]:
@@ -154,7 +164,7 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
             doc = np.searchsorted(ends, starts, "right")
             shift = np.array([offset for _, offset, _ in taken]) - np.concatenate([[0], ends[:-1]])
             begins = (starts + shift[doc]).tolist()
-            marks = (hashes >> np.uint64(40)).tolist()
+            marks = (hashes >> np.uint64(1)).tolist()
             rows = [(numbers[taken[d][0]], s, joined[a:b], mark) for d, s, a, b, mark in
                     zip(doc.tolist(), begins, starts.tolist(), stops.tolist(), marks)]
             spans, left = settle(rows)
@@ -162,16 +172,12 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
             for span in spans:
                 by_shard.setdefault(span[0] % shards, ([], []))[0].append(span)
             for row in left:
-                by_shard.setdefault(row[3] % shards, ([], []))[1].append(row)
+                by_shard.setdefault((row[3] >> MARK_BITS) % shards, ([], []))[1].append(row)
             made += [(shard, _pack(*parts)) for shard, parts in by_shard.items()]
         return {"shard": [m[0] for m in made], "packed": [m[1] for m in made]}
 
     def sort(key, group):
-        settled, rows = [], []
-        for data in group.column("packed").to_pylist():
-            known, open_rows = _unpack(data)
-            settled.append(known)
-            rows += open_rows
+        settled, rows = _unpack(group.column("packed").to_pylist())
         spans, left = settle(rows)
         found = np.concatenate([*settled, np.array(spans, np.int64).reshape(-1, 3), sorted_spans(left)])
         size, most = found[:, 2] - found[:, 1], (1 << SPAN_BITS) - 1
