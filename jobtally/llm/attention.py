@@ -12,18 +12,18 @@ STEPS = 600
 BATCH = 128
 
 
-def windows(ids: np.ndarray, start: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Inputs, targets and weights of the overlapping windows of a text that ends with its last id.
+def windows(ids: np.ndarray, start: int, step: int = STEP) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Inputs, targets and weights of the windows, ``step`` apart, of a text that ends with its last id.
 
-    Each id is the target of weight one exactly once, seen from at least WINDOW - STEP ids before
+    Each id is the target of weight one exactly once, seen from at least WINDOW - step ids before
     it where the text has them. ``start`` stands before the first id and fills the last window.
     """
-    count = 1 + max(0, -(-(len(ids) - WINDOW) // STEP))
-    padded = np.full((count - 1) * STEP + WINDOW + 1, start, np.int64)
+    count = 1 + max(0, -(-(len(ids) - WINDOW) // step))
+    padded = np.full((count - 1) * step + WINDOW + 1, start, np.int64)
     padded[1:len(ids) + 1] = ids
-    places = np.arange(count)[:, None] * STEP + np.arange(WINDOW)
+    places = np.arange(count)[:, None] * step + np.arange(WINDOW)
     weights = places < len(ids)
-    weights[1:, :WINDOW - STEP] = False
+    weights[1:, :WINDOW - step] = False
     return padded[places], padded[places + 1], weights
 
 
@@ -62,29 +62,28 @@ class CausalAttention:
         chosen = np.take_along_axis(logits, classes[..., None], -1)[..., 0]
         return chosen - np.log(np.exp(logits, out=logits).sum(-1))
 
+    def rows(self) -> np.ndarray:
+        """All weights in rows of SIZE numbers: the embedding of each subword, then the layers."""
+        flat = np.concatenate([v.ravel() for v in self.p.values()])
+        return np.concatenate([self.embed, np.pad(flat, (0, -len(flat) % SIZE)).reshape(-1, SIZE)])
+
+    def set_rows(self, rows: np.ndarray) -> None:
+        self.embed, flat = rows[:len(self.embed)].copy(), rows[len(self.embed):].ravel()
+        for name, v in self.p.items():
+            self.p[name], flat = flat[:v.size].reshape(v.shape).copy(), flat[v.size:]
+
     def train(self, inputs: np.ndarray, classes: np.ndarray, weights: np.ndarray, steps: int = STEPS, seed: int = 1) -> None:
         """Adam over random batches of windows."""
-        rng, p = np.random.default_rng(seed), self.p
-        first = {n: np.zeros_like(v) for n, v in [*p.items(), ("embed", self.embed)]}
-        second = {n: np.zeros_like(v) for n, v in first.items()}
+        rng, adam = np.random.default_rng(seed), Adam(self)
         for step in range(1, steps + 1):
             pick = rng.integers(0, len(inputs), BATCH)
-            slopes = self.gradient(inputs[pick], classes[pick], weights[pick])
-            rate = 0.01 * min(1, 2 * (1 - step / (steps + 1)))
-            for name, slope in slopes.items():
-                first[name] += 0.1 * (slope - first[name])
-                second[name] += 0.01 * (slope ** 2 - second[name])
-                change = rate * first[name] / (1 - 0.9 ** step) / (np.sqrt(second[name] / (1 - 0.99 ** step)) + 1e-8)
-                if name == "embed":
-                    self.embed -= change
-                else:
-                    p[name] = p[name] - change
+            adam.step(inputs[pick], classes[pick], weights[pick], 0.01 * min(1, 2 * (1 - step / (steps + 1))))
 
     def gradient(self, inputs: np.ndarray, classes: np.ndarray, weights: np.ndarray) -> dict[str, np.ndarray]:
-        """Slopes of the mean loss over the weighted targets."""
+        """Slopes of the mean loss over the weighted targets; for ``embed``, the subwords met and their slopes."""
         p = self.p
         logits, x, q, k, v, a, z, h = self.forward(inputs)
-        d = np.exp(logits)
+        d = np.exp(logits, out=logits)
         d /= d.sum(-1, keepdims=True)
         np.put_along_axis(d, classes[..., None], np.take_along_axis(d, classes[..., None], -1) - 1, -1)
         d *= (weights / max(1, weights.sum()))[..., None].astype(np.float32)
@@ -95,10 +94,30 @@ class CausalAttention:
         ds = a * (da - (da * a).sum(-1, keepdims=True))
         dq, dk, dv = ds @ k / SIZE ** 0.5, ds.transpose(0, 2, 1) @ q, a.transpose(0, 2, 1) @ dz
         dx = dh @ p["now"].T + dq @ p["query"].T + dk @ p["key"].T + dv @ p["value"].T
-        embed = np.zeros_like(self.embed)
-        np.add.at(embed, inputs, dx)
+        met, place = np.unique(inputs, return_inverse=True)
+        flat = dx.reshape(-1, SIZE)
+        embed = np.stack([np.bincount(place.ravel(), flat[:, k], len(met)) for k in range(SIZE)], 1).astype(np.float32)
         return {"place": dx.sum(0), "query": over(x, dq), "key": over(x, dk), "value": over(x, dv), "seen": over(z, dh),
-                "now": over(x, dh), "out": over(h, d), "bias": d.sum((0, 1)), "embed": embed}
+                "now": over(x, dh), "out": over(h, d), "bias": d.sum((0, 1)), "embed": (met, embed)}
+
+
+class Adam:
+    """Adam steps on a model; embeddings move only when their subword is met."""
+
+    def __init__(self, model: CausalAttention):
+        self.model, self.steps = model, 0
+        self.first = {n: np.zeros_like(v) for n, v in [*model.p.items(), ("embed", model.embed)]}
+        self.second = {n: np.zeros_like(v) for n, v in self.first.items()}
+
+    def step(self, inputs: np.ndarray, classes: np.ndarray, weights: np.ndarray, rate: float) -> None:
+        self.steps += 1
+        for name, slope in self.model.gradient(inputs, classes, weights).items():
+            at, slope = slope if name == "embed" else (slice(None), slope)
+            first = self.first[name][at] * 0.9 + 0.1 * slope
+            second = self.second[name][at] * 0.99 + 0.01 * slope ** 2
+            self.first[name][at], self.second[name][at] = first, second
+            change = rate * first / (1 - 0.9 ** self.steps) / (np.sqrt(second / (1 - 0.99 ** self.steps)) + 1e-8)
+            (self.model.embed if name == "embed" else self.model.p[name])[at] -= change
 
 
 _MASK = np.triu(np.full((WINDOW, WINDOW), -1e9, np.float32), 1)

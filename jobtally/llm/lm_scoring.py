@@ -1,13 +1,18 @@
-"""Probability of whole texts under a language model trained on part of the corpus.
+"""Probability of whole texts under a language model trained on all texts that are not held out.
 
 A causal self-attention model reads subword ids in overlapping windows and predicts the class of
 the next subword; the subword within its class follows the corpus counts. So each text gets a
 proper probability at the cost of a small output layer. A smoothed word-frequency score of the same
 texts is given beside it as a yardstick.
+
+The model starts from a small sample. Then tasks train copies of it on their share of the texts,
+and the copies are averaged: each subword's embedding over the tasks that met it, by how often they
+did, so that what only a few texts hold isn't diluted by all the others.
 """
 
 from __future__ import annotations
 
+import copy
 import math
 from collections import Counter
 
@@ -17,16 +22,21 @@ import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from jobtally.llm.attention import CausalAttention, windows
+from jobtally.llm.attention import BATCH, SIZE, WINDOW, Adam, CausalAttention, windows
 from jobtally.llm.subwords import encoder
 from jobtally.llm.tables import id_type, map_texts
 from jobtally.session import remove_dir, run_dir
 
 FOLDS, HELD_FOLD = 7, 2   # documents of this fold are not learned from
-TRAIN_DOCS = 3_000        # documents, about, whose windows train the attention model
+START_DOCS = 3_000        # documents, about, that give the model its start; then it learns from all
+TURNS = 3                 # each learns from another part of the texts and ends with an average
+RATE = 0.004              # of learning in the first turn
+TASK_SUBWORDS = 8_000_000 # that a task learns from in all turns, at least, once there are enough for all cores
 OWN_CLASSES, SHARED_CLASSES = 64, 32
+KINDS = OWN_CLASSES + 88  # of preceding subwords, by which others share a class
 FREQUENT = 1_000_000      # words above this fraction of the corpus are looked up in memory: fewer than FREQUENT
 SCORED_AT_ONCE = 256      # windows
+LEARNED_AT_ONCE = 1_000   # texts, to bound a task's memory
 
 
 def _ids(data: bytes) -> np.ndarray:
@@ -131,14 +141,18 @@ def _model_scores(texts: DataFrame, bpe) -> DataFrame:
     counts = np.zeros(size, np.int64)  # one number per subword, whatever the corpus
     for k, n in training.select("ids").mapInArrow(tally, "id long, n long").groupBy("id").agg(F.sum("n")).collect():
         counts[k] = n
-    part = int(2 ** 31 * min(1.0, TRAIN_DOCS / max(1, int(counts[end]))))
+    part = int(2 ** 31 * min(1.0, START_DOCS / max(1, int(counts[end]))))
     sample = training.where(F.pmod(F.xxhash64("doc_id"), F.lit(2 ** 31)) < part).select("ids").collect()
     sample = [np.append(_ids(data), end).astype(np.int64) for data in sorted(bytes(r.ids) for r in sample)]
-    classes = subword_classes(counts, sample)
+    tasks = max(texts.sparkSession.sparkContext.defaultParallelism, int(counts.sum()) // TASK_SUBWORDS)
+    classes = subword_classes(counts, _preceding(training.coalesce(tasks), counts, end))
     model = CausalAttention(size, OWN_CLASSES + SHARED_CLASSES)
     if sample:
         inputs, targets, weights = (np.concatenate(x) for x in zip(*(windows(ids, end) for ids in sample)))
         model.train(inputs, classes[targets], weights)
+    for turn in range(TURNS if counts[end] else 0):
+        share = training.where(F.pmod(F.xxhash64("doc_id"), F.lit(TURNS)) == turn).coalesce(tasks)
+        _learn(model, share, classes, end, RATE * (1 - turn / TURNS))
     members = np.bincount(classes, minlength=OWN_CLASSES + SHARED_CLASSES)
     totals = np.bincount(classes, counts, minlength=len(members))
     within = np.log((counts + 1) / (totals + members)[classes])
@@ -162,15 +176,74 @@ def _model_scores(texts: DataFrame, bpe) -> DataFrame:
             .groupBy("doc_id").agg(F.max("held_out").alias("held_out"), F.sum("score").alias("score")))
 
 
-def subword_classes(counts: np.ndarray, sample: list[np.ndarray], rounds: int = 8) -> np.ndarray:
+def _pieces(batches, end: int):
+    """The ids of each text with its end, for LEARNED_AT_ONCE texts at a time."""
+    for batch in batches:
+        for k in range(0, batch.num_rows, LEARNED_AT_ONCE):
+            yield [np.append(_ids(data), end).astype(np.int64) for data in batch.column(0).slice(k, LEARNED_AT_ONCE).to_pylist()]
+
+
+def _learn(model: CausalAttention, texts: DataFrame, classes: np.ndarray, end: int, rate: float) -> None:
+    """Train a copy of the model in each task, once over every window of ``texts``, and average them."""
+    held = texts.sparkSession.sparkContext.broadcast((model, classes))
+    sums = [f"s{k}" for k in range(SIZE)]
+
+    def learn(batches):
+        start, classes = held.value
+        own = copy.deepcopy(start)
+        adam, rng, before = Adam(own), np.random.default_rng(0), start.rows()
+        met = np.zeros(len(before))
+        for ended in _pieces(batches, end):
+            inputs, targets, weights = (np.concatenate(x) for x in zip(*(windows(ids, end, WINDOW) for ids in ended)))
+            order = rng.permutation(len(inputs))
+            for k in range(0, len(order), BATCH):
+                pick = order[k:k + BATCH]
+                adam.step(inputs[pick], classes[targets[pick]], weights[pick], rate)
+            met[:len(own.embed)] += np.bincount(inputs.ravel(), minlength=len(own.embed))
+            met[len(own.embed):] += len(inputs)
+        place = np.flatnonzero(met)
+        moved = (own.rows() - before)[place] * met[place, None]
+        yield pa.RecordBatch.from_arrays([pa.array(place, pa.int32()), pa.array(met[place]), *(pa.array(c, pa.float64()) for c in moved.T)],
+                                         names=["place", "met", *sums])
+
+    found = (texts.select("ids").mapInArrow(learn, "place int, met double, " + ", ".join(f"{c} double" for c in sums))
+             .groupBy("place").agg(*(F.sum(c).alias(c) for c in ["met", *sums])).toArrow())  # a row for each of the model's
+    rows = model.rows()
+    moved = np.stack([found.column(c).to_numpy() for c in sums], 1) / found.column("met").to_numpy()[:, None]
+    rows[found.column("place").to_numpy()] += moved.astype(np.float32)
+    model.set_rows(rows)
+    held.destroy()
+
+
+def _frequent(counts: np.ndarray) -> np.ndarray:
+    """The subwords that have a class of their own."""
+    return np.argsort(-counts, kind="stable")[:OWN_CLASSES]
+
+
+def _preceding(texts: DataFrame, counts: np.ndarray, end: int) -> np.ndarray:
+    """How often a subword of each kind stands before each subword in all of ``texts``."""
+    kinds = OWN_CLASSES + np.arange(len(counts)) % (KINDS - OWN_CLASSES)
+    kinds[_frequent(counts)] = np.arange(OWN_CLASSES)
+
+    def tally(batches):
+        found = np.zeros(len(kinds) * KINDS, np.int64)
+        for ended in _pieces(batches, end):
+            ids = np.concatenate([[end], *ended])
+            found += np.bincount(ids[1:] * KINDS + kinds[ids[:-1]], minlength=len(found))
+        seen = np.flatnonzero(found)
+        yield pa.RecordBatch.from_arrays([pa.array(seen, pa.int32()), pa.array(found[seen])], names=["pair", "n"])
+
+    pairs = texts.select("ids").mapInArrow(tally, "pair int, n long").groupBy("pair").agg(F.sum("n").alias("n")).toArrow()
+    before = np.zeros(len(kinds) * KINDS, np.float32)
+    before[pairs.column("pair").to_numpy()] = pairs.column("n").to_numpy()
+    return before.reshape(-1, KINDS)
+
+
+def subword_classes(counts: np.ndarray, before: np.ndarray, rounds: int = 8) -> np.ndarray:
     """A class for each subword: the most frequent have their own, others share by what precedes them."""
-    own = np.argsort(-counts, kind="stable")[:OWN_CLASSES]
+    own = _frequent(counts)
     near = np.full(len(counts), OWN_CLASSES, np.int64)
     near[own] = np.arange(OWN_CLASSES)
-    kinds = np.where(near < OWN_CLASSES, near, OWN_CLASSES + np.arange(len(counts)) % 88)
-    before = np.zeros((len(counts), OWN_CLASSES + 88))
-    for ids in sample:
-        np.add.at(before, (ids[1:], kinds[ids[:-1]]), 1)
     seen = np.flatnonzero((before.sum(1) >= 5) & (near == OWN_CLASSES))
     groups = np.arange(len(counts)) % SHARED_CLASSES
     if len(seen) >= SHARED_CLASSES:

@@ -5,6 +5,7 @@ from collections import Counter
 
 import numpy as np
 
+from jobtally.llm import lm_scoring
 from jobtally.llm.attention import STEP, WINDOW, CausalAttention, windows
 from jobtally.llm.lm_scoring import score_documents
 from jobtally.llm.tables import read_table
@@ -59,6 +60,12 @@ def test_base_score_is_exact_and_the_model_beats_it_on_held_out_texts(spark, sma
         assert r.score < 0
 
 
+def test_held_out_texts_gain_from_all_others_whatever_the_start(spark, data_root, monkeypatch):
+    monkeypatch.setattr(lm_scoring, "START_DOCS", 30)  # of about 1,000; these alone give 2.2 times the yardstick's loss
+    unseen = score_documents(read_table(spark, f"{data_root}/sf0.01", "documents"), FOLDER).where("held_out").collect()
+    assert sum(r.score for r in unseen) > 1.3 * sum(r.base_score for r in unseen)
+
+
 def test_the_model_learns_to_look_back():
     rng = np.random.default_rng(3)
     ids = rng.integers(1, 9, (3000, WINDOW + 1))
