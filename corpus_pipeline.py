@@ -37,9 +37,9 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop documents that share ten consecutive words with a benchmark item."""
+    """Drop documents that share ten consecutive words with a benchmark item, or all but one of them."""
     found = decontamination.benchmark_matches(docs, read_table(spark, data_dir, "benchmark"))
-    return docs.join(found.where("contaminated").select("doc_id").distinct(), "doc_id", "left_anti").select(docs.columns)
+    return docs.join(found.where("contaminated or n_edited_items > 0").select("doc_id").distinct(), "doc_id", "left_anti").select(docs.columns)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

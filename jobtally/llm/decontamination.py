@@ -5,6 +5,9 @@ Each window of consecutive benchmark words is looked up by its rarest terms: the
 all of them agree are candidates. Only postings of such rare terms are ever stored or shuffled;
 frequent words are never looked up unless a window holds nothing else. Candidates are then compared
 with the whole window in the document's own words. All of it is native DataFrame work.
+
+Passages that were edited lightly are found too: of three rare terms two must stand near their
+place, and then all words of the window but one.
 """
 
 from __future__ import annotations
@@ -52,18 +55,18 @@ def term_positions(docs: DataFrame, terms: DataFrame) -> DataFrame:
     return join_small(held, terms, ["term"], "inner").select("term", "doc_id", "position")
 
 
-def rarest_terms(docs: DataFrame, windows: DataFrame, anchors: int = ANCHORS) -> DataFrame:
-    """``window, term, place, anchor, anchors`` for the rarest terms of each window.
+def rarest_terms(docs: DataFrame, windows: DataFrame, anchors: int = ANCHORS, absent: int = 0) -> DataFrame:
+    """``window, term, place, anchor, anchors`` for the rarest terms of each window that the corpus has.
 
-    Windows with a term that the corpus lacks can't occur and are left out.
+    Windows with more than ``absent`` words that the corpus lacks can't occur and are left out.
     """
     terms = numbered(windows).select("window", F.posexplode("terms").alias("place", "term"))
     counts = term_positions(docs, terms.select("term").distinct().checkpoint()).groupBy("term").count().checkpoint()
     by_window = Window.partitionBy("window")
     return (terms.join(counts, "term", "left")
-            .withColumn("absent", F.max(F.col("count").isNull()).over(by_window))
-            .withColumn("anchor", F.row_number().over(by_window.orderBy("count", "place")))
-            .where(~F.col("absent") & (F.col("anchor") <= anchors))
+            .withColumn("absent", F.count_if(F.col("count").isNull()).over(by_window))
+            .withColumn("anchor", F.row_number().over(by_window.orderBy(F.col("count").asc_nulls_last(), "place")))
+            .where((F.col("absent") <= absent) & F.col("count").isNotNull() & (F.col("anchor") <= anchors))
             .select("window", "term", "place", "anchor", F.count("*").over(by_window).cast("int").alias("anchors")))
 
 
@@ -88,30 +91,54 @@ def candidate_starts(docs: DataFrame, windows: DataFrame, slack: int = 0) -> Dat
             .where("near = anchors").select("window", "doc_id", "start"))
 
 
+def edited_starts(docs: DataFrame, windows: DataFrame) -> DataFrame:
+    """``window, doc_id, start`` where a window may stand with one word changed, added or left out.
+
+    One more term is looked up than for exact matches. Such an edit spares two of the three and
+    moves them apart by one word at most: they put the window at ``start`` or one word before it.
+    Places of unchanged windows are among these.
+    """
+    anchors = rarest_terms(docs, windows, ANCHORS + 1, absent=1).checkpoint()
+    postings = term_positions(docs, anchors.select("term").distinct().checkpoint())
+    start = F.col("position") - F.col("place")
+    return (join_small(postings, anchors, ["term"], "inner")
+            .select("window", "doc_id", "anchor", "anchors", F.explode(F.array(start, start + 1)).alias("start"))
+            .groupBy("window", "doc_id", "start", "anchors").agg(F.expr("bit_or(shiftleft(1, anchor))").alias("met"))
+            .where(f"bit_count(met) >= least(anchors, {ANCHORS})").select("window", "doc_id", "start"))
+
+
 def exact_matches(docs: DataFrame, windows: DataFrame) -> DataFrame:
     """Every row of ``docs`` as ``doc_id, words, found``: the places where whole windows stand.
 
     ``windows(phrase, terms, items)`` must be cheap to read twice. ``found`` lists
     ``start, phrase, items``; it is empty where nothing is found.
     """
-    places = join_small(candidate_starts(docs, windows), numbered(windows).select("window", "phrase", "items"),
+    return (_with_places(docs, windows, candidate_starts(docs, windows))
+            .select("doc_id", "words", F.filter("places", _stands).alias("found")))
+
+
+def _with_places(docs: DataFrame, windows: DataFrame, starts: DataFrame) -> DataFrame:
+    """Every row of ``docs`` as ``doc_id, words, places``, the last with the windows that may stand there."""
+    places = join_small(starts, numbered(windows).select("window", "phrase", "items"),
                         ["window"], "inner").checkpoint()
-    by_doc = places.groupBy("doc_id").agg(F.collect_list(F.struct("start", "phrase", "items")).alias("found"))
+    by_doc = places.groupBy("doc_id").agg(F.collect_list(F.struct("start", "phrase", "items")).alias("places"))
     joined = join_small(docs.select("doc_id", words().alias("words")), by_doc, ["doc_id"], "left", entries=places.count())
+    none = F.expr("cast(array() as array<struct<start: int, phrase: string, items: array<string>>>)")
+    return joined.select("doc_id", "words", F.coalesce("places", none).alias("places"))
 
-    def here(match: Column) -> Column:
-        there = F.slice("words", F.greatest(match["start"], F.lit(0)) + 1, F.size(F.split(match["phrase"], " ")))
-        return (match["start"] >= 0) & (F.array_join(there, " ") == match["phrase"])
 
-    none = F.expr("cast(array() as array<struct<start: int, phrase: string, items: array<string>>>)")
-    return joined.select("doc_id", "words", F.coalesce(F.filter("found", here), none).alias("found"))
+def _stands(match: Column) -> Column:
+    """Whether the whole window stands in ``words`` at its start."""
+    there = F.slice("words", F.greatest(match["start"], F.lit(0)) + 1, F.size(F.split(match["phrase"], " ")))
+    return (match["start"] >= 0) & (F.array_join(there, " ") == match["phrase"])
 
 
 def benchmark_matches(docs: DataFrame, benchmark: DataFrame, length: int = WINDOW) -> DataFrame:
     """Find every occurrence of a benchmark window in every document.
 
     Returns ``doc_id, n_words, n_hit`` (words inside any occurrence), ``n_items, items`` (ids of the
-    benchmark items found, as text) and ``contaminated``.
+    benchmark items found, as text), ``contaminated``, and ``n_edited_items, edited_items``: the other
+    items of which a window of full length stands there with one word changed, added or left out.
 
     Null and empty texts have no words and match nothing. Rows that repeat a doc_id are each
     compared with that document's candidates. A document without a doc_id is counted but not
@@ -120,9 +147,18 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame, length: int = WINDO
     def covered(match: Column) -> Column:
         return F.sequence(match["start"], match["start"] + F.size(F.split(match["phrase"], " ")) - 1)
 
-    hits = exact_matches(docs, benchmark_windows(benchmark, length).checkpoint()).select(
+    def edited(match: Column) -> Column:
+        near = lambda term, k: F.array_contains(F.slice("words", F.greatest(match["start"] + k, F.lit(1)), 2), term)
+        terms = F.split(match["phrase"], " ")
+        return (match["start"] >= 0) & (F.size(terms) == length) & (F.size(F.filter(terms, near)) >= length - 1)
+
+    windows = benchmark_windows(benchmark, length).checkpoint()
+    found = _with_places(docs, windows, edited_starts(docs, windows)).select(
+        "doc_id", "words", F.filter("places", _stands).alias("found"), F.filter("places", edited).alias("edited"))
+    hits = found.select(
         "doc_id", F.size("words").cast("long").alias("n_words"),
         F.size(F.array_distinct(F.flatten(F.transform("found", covered)))).cast("long").alias("n_hit"),
-        F.array_sort(F.array_distinct(F.flatten(F.col("found.items")))).alias("items"))
+        F.array_sort(F.array_distinct(F.flatten(F.col("found.items")))).alias("items"),
+        F.array_sort(F.array_except(F.flatten(F.col("edited.items")), F.flatten(F.col("found.items")))).alias("edited_items"))
     return hits.select("doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"), "items",
-                       (F.col("n_hit") > 0).alias("contaminated"))
+                       (F.col("n_hit") > 0).alias("contaminated"), F.size("edited_items").cast("long").alias("n_edited_items"), "edited_items")

@@ -42,11 +42,12 @@ def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per document: words inside passages of ten words or more shared with the benchmark."""
+    """Per document: words inside passages of ten words or more shared with the benchmark, and items shared but for an edit."""
     found = decontamination.benchmark_matches(
         read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))
     return found.select("doc_id", "n_words", "n_hit", "n_items",
-                        F.sha2(F.array_join("items", ","), 256).alias("items_sha256"), "contaminated")
+                        F.sha2(F.array_join("items", ","), 256).alias("items_sha256"), "contaminated",
+                        "n_edited_items", F.sha2(F.array_join("edited_items", ","), 256).alias("edited_items_sha256"))
 
 
 def training_sequences(spark: SparkSession, data_dir: str) -> DataFrame:

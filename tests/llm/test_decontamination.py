@@ -43,3 +43,17 @@ def test_proximity_allows_words_in_between(spark):
     windows = benchmark_windows(spark.createDataFrame([(1, "alpha beta gamma delta")], "item_id long, text string"))
     found = lambda slack: {r.doc_id for r in candidate_starts(docs, windows, slack).collect()}
     assert found(0) == {1} and found(2) == {1, 2}
+
+
+def test_lightly_edited_passages_are_found(spark):
+    # Made-up words: the item has i0 to i29, and each document edits it in another way.
+    item = [f"i{k}" for k in range(30)]
+    every = lambda n, edit: [w for k, word in enumerate(item) for w in (edit(word) if k % n == n - 1 else [word])]
+    texts = {1: every(10, lambda w: ["new"]), 2: every(9, lambda w: [w, "more"]), 3: every(10, lambda w: []),
+             4: every(4, lambda w: ["new"]), 5: item[1:10], 6: ["so", *item[:5], "x", *item[6:10]], 7: item, 8: item[::-1]}
+    docs = spark.createDataFrame([(k, " ".join(words)) for k, words in texts.items()], "doc_id long, text string")
+    bench = spark.createDataFrame([(1, " ".join(item)), (2, "i1 i3")], "item_id long, text string")
+    for rows in (docs, docs.where("doc_id in (1, 4)")):  # the second lacks every tenth word of the item
+        got = {r.doc_id: (r["items"], r.edited_items) for r in benchmark_matches(rows, bench).collect()}
+        want = {k: ([], ["1"]) for k in (1, 2, 3, 5, 6)} | {4: ([], []), 7: (["1"], []), 8: ([], [])}
+        assert got == {k: want[k] for k in got} and len(got) == rows.count()
