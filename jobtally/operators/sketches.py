@@ -7,6 +7,8 @@ not grow with the number of rows in a group.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -40,15 +42,17 @@ def approx_lag_quantiles(rows: DataFrame, accuracy: int = QUANTILE_ACCURACY) ->
                         F.col("_q")[2].alias("p99")))
 
 
-def approx_top_publishers(rows: DataFrame, report_share: float = 0.0175, k: int = 100,
+def approx_top_publishers(rows: DataFrame, report_share: float = 0.0175,
                           tracked: int = 10_000) -> DataFrame:
     """Publishers whose estimated share of all clicks is at least ``report_share``.
 
     A frequent-items sketch tracking ``tracked`` items estimates each count
     within about 3.5 / tracked of all clicks, so with the defaults every
-    publisher above 2% is reported and none below 1.5%. ``k`` must be at least
-    1 / report_share so that no qualifying publisher is cut off.
+    publisher above 2% is reported and none below 1.5%. For a small share more
+    items are tracked, so that the error stays within half of it; then at most
+    2 / report_share publishers can qualify, and none of them is cut off.
     """
+    tracked, k = max(tracked, math.ceil(7 / report_share)), math.ceil(2 / report_share)
     clicks = rows.where(F.col("custom_track") == CLICK).select(_filled("publisher_id"))
     summary = clicks.agg(F.expr(f"approx_top_k(publisher_id, {k}, {tracked})").alias("_top"),
                          F.count(F.lit(1)).alias("_total"))

@@ -2,6 +2,7 @@ import bisect
 
 import pytest
 
+from jobtally.operators.sketches import approx_top_publishers
 from jobtally.plans import sketches as P
 from tests.oracle import duck, rows_of
 
@@ -52,6 +53,11 @@ def test_top_publishers_report_heavy_hitters_only(spark, data_dir):
             assert abs(got[pub] - clicks) <= 0.005 * total
 
 
+def test_every_publisher_above_a_small_share_is_reported(spark):
+    clicks = spark.range(3000).selectExpr("id % 300 AS publisher_id", "'click' AS custom_track")
+    assert approx_top_publishers(clicks, report_share=0.003).count() == 300
+
+
 def test_distinct_events_within_two_percent(spark, data_dir):
     got = {r[0]: r[1:] for r in rows_of(P.approx_distinct_events_daily(spark, data_dir))}
     _, exact = duck(data_dir, P.EXACT_DISTINCT_EVENTS_DAILY_SQL)
