@@ -17,6 +17,8 @@ from jobtally.llm import decontamination, line_dedup, packing, quality_classifie
 from jobtally.llm.tables import read_table
 from jobtally.session import run_dir
 
+LEAST_ITEM_WORDS = 8  # shorter benchmark items are phrases that any document may hold
+
 
 def select_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop documents that the classifier, trained on the labelled ones, doesn't expect to be good."""
@@ -37,8 +39,12 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop documents that share ten consecutive words with a benchmark item, or all but one of them."""
-    found = decontamination.benchmark_matches(docs, read_table(spark, data_dir, "benchmark"))
+    """Drop documents that share ten consecutive words with a benchmark item, or all but one of them.
+
+    An item of eight or nine words must stand there as a whole; shorter ones drop nothing.
+    """
+    items = read_table(spark, data_dir, "benchmark").where(F.size(decontamination.words()) >= LEAST_ITEM_WORDS)
+    found = decontamination.benchmark_matches(docs, items)
     return docs.join(found.where("contaminated or n_edited_items > 0").select("doc_id").distinct(), "doc_id", "left_anti").select(docs.columns)
 
 

@@ -12,3 +12,11 @@ def test_stages_keep_the_columns_and_pack_what_is_left(spark, small_dir):
         rows = docs.count()
     packed = corpus_pipeline.STAGES[-1][1](spark, docs, small_dir)
     assert packed.select("doc_id").distinct().count() == rows
+
+
+def test_short_benchmark_items_drop_no_documents(spark, tmp_path):
+    # Made-up items and documents.
+    items = [(1, "the"), (2, "one two three four five six seven eight")]
+    spark.createDataFrame(items, "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    docs = spark.createDataFrame([(1, "the cat"), (2, f"see {items[1][1]} the end"), (3, "one two")], "doc_id long, text string")
+    assert {r.doc_id for r in corpus_pipeline.drop_benchmark_leaks(spark, docs, str(tmp_path)).collect()} == {1, 3}
