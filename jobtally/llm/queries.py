@@ -4,11 +4,11 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from jobtally.llm import (decontamination, license_scan, line_dedup, lm_scoring, packing, quality_classifier, quality_rules,
-                          simhash, substring_dedup, token_counts)
+from jobtally.llm import (alignment, decontamination, license_scan, line_dedup, lm_scoring, merkle, mixing, packing,
+                          quality_classifier, quality_rules, simhash, substring_dedup, token_counts)
 from jobtally.llm.tables import read_table
 
 # Grades of a document, worst first, read from its labels.
@@ -80,3 +80,35 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bytes of every document that repeat a passage of an earlier one, and the rest's digest."""
     found = substring_dedup.remove_repeated_passages(read_table(spark, data_dir, "documents"))
     return found.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def document_proofs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merkle proof of every document, tried on a copy in which every other document lost its line breaks."""
+    altered = F.when(F.crc32(F.col("doc_id").cast("string")) % 2 == 0, F.replace("text", F.lit("\n"), F.lit(""))).otherwise(F.col("text"))
+    proved = merkle.build_manifest(read_table(spark, data_dir, "documents"), found=altered)
+    return proved.withColumn("folded_root", merkle.folded_root("found_leaf")).select(
+        "doc_id", "leaf", "subroot", "root", F.sha2(F.translate("proof", ",;", ""), 256).alias("proof_sha256"),
+        "folded_root", (F.col("folded_root") == F.col("root")).alias("verified"))
+
+
+SOURCE_WEIGHTS = (1, 2, 3)  # in turn, for the sources in order
+MOST_REPEATS = 3
+
+
+def cycled_weights(sources: DataFrame) -> DataFrame:
+    """Give the sources, in code point order with null last, the SOURCE_WEIGHTS in turn."""
+    turn = (F.row_number().over(Window.orderBy(F.asc_nulls_last("source"))) - 1) % len(SOURCE_WEIGHTS)
+    return sources.withColumn("weight", F.get(F.array(*map(F.lit, SOURCE_WEIGHTS)), turn))
+
+
+def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Words of every document that a mix of the sources by weight takes, repeats counted."""
+    docs = mixing.sized(read_table(spark, data_dir, "documents"))
+    shares = mixing.targets(cycled_weights(mixing.source_sizes(docs)), MOST_REPEATS).checkpoint()
+    return mixing.plan_copies(docs, shares).select(
+        "doc_id", "size", "source_size", "target", (F.col("size") * F.col("copies")).alias("taken"))
+
+
+def aligned_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups and links between the tokens of two vocabularies in every document."""
+    return alignment.align_tokens(read_table(spark, data_dir, "documents"), os.environ["TOKENIZER_DIR"])
