@@ -1,10 +1,10 @@
 """Joining the job dimension onto events and facts.
 
-The dimension is broadcast only after a count proves it small. A larger
-dimension goes through a shuffle join, where the adaptive executor splits a
-partition that a hot job makes too large, or, on request, the hot jobs are
-split off first and joined against a broadcast of just their rows
-(:func:`skew_split_left_join`).
+Spark broadcasts the dimension if its size in bytes allows, also when that shows only at run
+time; a larger one goes through a shuffle join, where the adaptive executor splits a
+partition that a hot job makes too large. On request, the hot jobs are split off first and joined
+against a broadcast of just their rows (:func:`skew_split_left_join`). Facts and jobs stored in
+buckets by job need no shuffle at all (:mod:`jobtally.sources.buckets`).
 """
 
 from __future__ import annotations
@@ -12,46 +12,20 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Largest dimension broadcast to every executor. Two longs per row plus hash
-# table overhead keep this around 100 MB.
-DEFAULT_MAX_BROADCAST_ROWS = 2_000_000
-
-
-def fits_broadcast(df: DataFrame, max_rows: int = DEFAULT_MAX_BROADCAST_ROWS) -> bool:
-    """True when ``df`` has at most ``max_rows`` rows; they are counted where they lie."""
-    return df.count() <= max_rows
-
-
-def sized_broadcast(df: DataFrame, max_rows: int = DEFAULT_MAX_BROADCAST_ROWS) -> DataFrame:
-    """``df`` marked for broadcast when its size is proven small, else unchanged."""
-    return F.broadcast(df) if fits_broadcast(df, max_rows) else df
-
-
 def company_lookup(jobs: DataFrame) -> DataFrame:
     """(job_id, company_id) from a job dimension already read with ``job_id``."""
     return jobs.select("job_id", "company_id")
 
 
-def attach_company(df: DataFrame, jobs: DataFrame, key: str = "job_id",
-                   max_broadcast_rows: int = DEFAULT_MAX_BROADCAST_ROWS, split_hot_keys: int = 0,
-                   small: bool | None = None) -> DataFrame:
+def attach_company(df: DataFrame, jobs: DataFrame, key: str = "job_id", split_hot_keys: int = 0) -> DataFrame:
     """Left-join ``company_id`` onto ``df`` by job id.
 
     Only the company column is taken from the dimension, so the event's own
     campaign and group always win. A row without a matching job keeps a NULL
-    company. ``df`` must not already hold ``company_id``.
-
-    A dimension too large to broadcast is joined by shuffle; with
-    ``split_hot_keys`` > 0 the hot jobs are first split off and joined by
-    broadcast (see :func:`skew_split_left_join`), otherwise the adaptive
-    executor splits oversized join partitions at run time. ``small`` passes
-    in a size check already made on the same dimension (as repeated loads do).
+    company. ``df`` must not already hold ``company_id``. With ``split_hot_keys`` > 0 the
+    hot jobs are joined by broadcast and all others by shuffle (see :func:`skew_split_left_join`).
     """
     lookup = company_lookup(jobs).withColumnRenamed("job_id", key)
-    if small is None:
-        small = fits_broadcast(lookup, max_broadcast_rows)
-    if small:
-        return df.join(F.broadcast(lookup), key, "left")
     if split_hot_keys:
         return skew_split_left_join(df, lookup, key, split_hot_keys)
     return df.join(lookup, key, "left")

@@ -67,10 +67,9 @@ def company_daily_performance(rows: DataFrame, jobs: DataFrame, lookup=None) ->
     job dimension handles job-days, not events. Events whose job is NULL,
     unknown or without a company form one NULL-company group per date.
     """
-    from jobtally.operators.enrich import sized_broadcast
     per_job = (rows.groupBy("job_id", "event_date")
                    .agg(*_funnel_counts(), F.sum(click_bid()).alias("spend")))
-    companies = sized_broadcast(jobs.select("job_id", "company_id"))
+    companies = jobs.select("job_id", "company_id")
     joined = per_job.join(companies, "job_id", "left")
     return (joined.groupBy("company_id", "event_date")
                   .agg(F.sum("clicks").alias("clicks"), F.sum("conversions").alias("conversions"),
@@ -191,10 +190,8 @@ def dimension_mismatch_events(rows: DataFrame, jobs: DataFrame) -> DataFrame:
     Events are reduced to one row per (job, campaign, group) before the join.
     NULL against a value differs; NULL against NULL does not.
     """
-    from jobtally.operators.enrich import sized_broadcast
     combos = (rows.groupBy("job_id", "campaign_id", "group_id").agg(F.count(F.lit(1)).alias("n")))
-    dims = sized_broadcast(jobs.select("job_id", F.col("campaign_id").alias("job_campaign_id"),
-                                       F.col("group_id").alias("job_group_id")))
+    dims = jobs.select("job_id", F.col("campaign_id").alias("job_campaign_id"), F.col("group_id").alias("job_group_id"))
     joined = combos.join(dims, "job_id", "inner")
     return (joined.groupBy("job_id")
                   .agg(F.sum("n").alias("events"),
@@ -265,11 +262,10 @@ def company_weekly_spend_share(rows: DataFrame, jobs: DataFrame) -> DataFrame:
     broadcast back; the previous week comes from a window per company over its
     weeks. Events without a known job or company form the NULL company.
     """
-    from jobtally.operators.enrich import sized_broadcast
     clicks = rows.where(F.col("custom_track") == CLICK)
     per_job = (clicks.withColumn("week_start", F.to_date(F.date_trunc("week", "event_date")))
                      .groupBy("job_id", "week_start").agg(F.sum(click_bid()).alias("spend")))
-    companies = sized_broadcast(jobs.select("job_id", "company_id"))
+    companies = jobs.select("job_id", "company_id")
     weekly = (per_job.join(companies, "job_id", "left")
                      .groupBy("company_id", "week_start").agg(F.sum("spend").alias("spend")))
     totals = weekly.groupBy("week_start").agg(F.sum("spend").alias("_total"))

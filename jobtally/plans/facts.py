@@ -3,7 +3,7 @@
 Plan: one Parquet scan of the log with the cheap filters pushed to the
 reader (``ts IS NOT NULL``, ``custom_track IN (...)``), the UUID time
 decoded as a native expression, one hash aggregation at the fact grain,
-and a size-checked broadcast of (job_id, company_id). That is one shuffle
+and a join with (job_id, company_id), by broadcast if that is small. That is one shuffle
 and no Python operator.
 """
 
@@ -22,6 +22,7 @@ from jobtally.operators.enrich import attach_company
 from jobtally.operators.funnel import funnel_hourly
 from jobtally.schemas import FACT_COLUMNS, FACT_SCHEMA, LOADED_FACT_COLUMNS, LOADED_FACT_SCHEMA
 from jobtally.session import path_exists, prepare, run_dir, write_small_file
+from jobtally.sources.buckets import store_by_job
 from jobtally.sources.tables import read_jobs, read_log
 
 log = logging.getLogger(__name__)
@@ -83,12 +84,11 @@ def decode_and_screen(candidates: DataFrame, observation: Observation | None = N
 
 def hourly_facts(log_df: DataFrame, jobs: DataFrame, source_label: str = SOURCE_LABEL,
                  with_last_updated: bool = False, observation: Observation | None = None,
-                 only_hours: DataFrame | None = None, jobs_small: bool | None = None) -> DataFrame:
+                 only_hours: DataFrame | None = None) -> DataFrame:
     """The fact table from a log and the job dimension, in published column order.
 
     ``only_hours`` (columns dates, hours; small) keeps just the events of
-    those event hours, before anything is shuffled. ``jobs_small`` is a size
-    check of the job dimension already made (see :func:`attach_company`).
+    those event hours, before anything is shuffled.
     """
     events = decode_and_screen(candidate_rows(log_df), observation)
     if only_hours is not None:
@@ -97,7 +97,7 @@ def hourly_facts(log_df: DataFrame, jobs: DataFrame, source_label: str = SOURCE_
                               ["_d", "_h"], "left_semi")
                         .drop("_d", "_h"))
     measures = funnel_hourly(events, with_last_updated=with_last_updated)
-    enriched = attach_company(measures, jobs, small=jobs_small).withColumn("sources", F.lit(source_label))
+    enriched = attach_company(measures, jobs).withColumn("sources", F.lit(source_label))
     cols = LOADED_FACT_COLUMNS if with_last_updated else FACT_COLUMNS
     return enriched.select(*cols)
 
@@ -148,6 +148,21 @@ def hourly_facts_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_facts(spark, out)
 
 
+def refreshed_companies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored fact history with each job's present company, for when jobs have changed hands.
+
+    Facts and jobs lie in buckets by job, so the history is neither counted again nor shuffled.
+    """
+    prepare(spark)
+    folder = run_dir(spark, "facts_by_job")
+    name, jobs = folder.rsplit("-", 1)[1], read_jobs(spark, data_dir)
+    facts = store_by_job(hourly_facts(read_log(spark, data_dir), jobs).drop("company_id"), f"facts_{name}", f"{folder}/facts")
+    return attach_company(facts, store_by_job(jobs, f"jobs_{name}", f"{folder}/jobs")).select(*FACT_COLUMNS)
+
+
+REFRESHED_COMPANIES_SQL = HOURLY_FACTS_BATCH_SQL
+
+
 def hourly_facts_frame(spark: SparkSession, data_dir: str,
                        tables=("tracking",)) -> DataFrame:
     """The fact table over the given log deliveries, as a lazy DataFrame (nothing written)."""

@@ -13,15 +13,15 @@ from jobtally.functions.events import loadable_cte
 from jobtally.functions.timeuuid import TIMEUUID_TEXT
 from jobtally.plans.facts import hourly_facts_sql
 from jobtally.plans.quality import INVALID_EVENTS_QUARANTINE_SQL
-from jobtally.schemas import FACT_COLUMNS, TRACKING_COLUMNS
+from jobtally.schemas import TRACKING_COLUMNS
 from jobtally.session import prepare, run_dir
 from jobtally.sources.tables import read_jobs, read_log
 from jobtally.streaming.common import deliver_and_run
 from jobtally.streaming.dedup_stream import DEDUP_COLUMNS, start_dedup_stream
-from jobtally.streaming.facts_stream import start_hourly_facts_stream
+from jobtally.streaming.facts_stream import read_streamed_facts, start_hourly_facts_stream
 from jobtally.streaming.late_alerts import read_alerts, start_late_alerts
 from jobtally.streaming.quarantine_stream import start_quarantine_stream
-from jobtally.streaming.windows import start_windowed_clicks
+from jobtally.streaming.windows import start_windowed_clicks, window_sums
 
 DELIVERIES = ("tracking", "tracking_next")
 
@@ -36,7 +36,7 @@ def hourly_facts_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     deliver_and_run(spark, _deliveries(spark, data_dir), f"{root}/log",
                     lambda: start_hourly_facts_stream(spark, f"{root}/log", lambda: read_jobs(spark, data_dir),
                                                       f"{root}/facts", f"{root}/checkpoint"))
-    return spark.read.parquet(f"{root}/facts").select(*FACT_COLUMNS)
+    return read_streamed_facts(spark, f"{root}/facts")
 
 
 def stream_publisher_hourly_clicks(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -45,7 +45,7 @@ def stream_publisher_hourly_clicks(spark: SparkSession, data_dir: str) -> DataFr
     deliver_and_run(spark, _deliveries(spark, data_dir), f"{root}/log",
                     lambda: start_windowed_clicks(spark, f"{root}/log", f"{root}/out", f"{root}/checkpoint",
                                                   "publisher_id", "1 hour"))
-    return spark.read.parquet(f"{root}/out").select("publisher_id", "window_start", "clicks", "spend")
+    return window_sums(spark, f"{root}/out", "publisher_id").read()
 
 
 def stream_campaign_sliding_spend(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -54,7 +54,7 @@ def stream_campaign_sliding_spend(spark: SparkSession, data_dir: str) -> DataFra
     deliver_and_run(spark, _deliveries(spark, data_dir), f"{root}/log",
                     lambda: start_windowed_clicks(spark, f"{root}/log", f"{root}/out", f"{root}/checkpoint",
                                                   "campaign_id", "1 hour", "15 minutes"))
-    return spark.read.parquet(f"{root}/out").select("campaign_id", "window_start", "clicks", "spend")
+    return window_sums(spark, f"{root}/out", "campaign_id").read()
 
 
 def stream_dedup_tracking(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -87,10 +87,20 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hadoop_path))
 
 
-def write_small_file(spark: SparkSession, path: str, text: str) -> None:
-    """Create a small text file (failing if it exists) on the path's file system."""
+def read_small_file(spark: SparkSession, path: str) -> str:
+    """The text of a small file on the path's file system."""
     fs, hadoop_path = _fs(spark, path)
-    stream = fs.create(hadoop_path, False)
+    stream = fs.open(hadoop_path)
+    try:
+        return bytes(stream.readAllBytes()).decode("utf-8")
+    finally:
+        stream.close()
+
+
+def write_small_file(spark: SparkSession, path: str, text: str, replace: bool = False) -> None:
+    """Create a small text file on the path's file system, failing if it exists unless told to replace it."""
+    fs, hadoop_path = _fs(spark, path)
+    stream = fs.create(hadoop_path, replace)
     try:
         stream.write(bytearray(text.encode("utf-8")))
     finally:

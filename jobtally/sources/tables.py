@@ -9,17 +9,20 @@ Only the declared columns are kept, so extra source columns never leak in.
 from __future__ import annotations
 
 from collections.abc import Iterable
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from jobtally.schemas import JOB_COLUMNS, TRACKING_COLUMNS, TRACKING_SCHEMA
+from jobtally.session import list_names
 
 FILE_FORMATS = {"parquet", "orc", "json", "csv", "avro"}
 
 # Partition column of a log stored by arrival day: the date part of ``ts``.
 ARRIVAL_DAY = "arrival_day"
+NO_DAY = "__HIVE_DEFAULT_PARTITION__"  # Spark's folder for rows without a stored time
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -83,6 +86,24 @@ def append_to_log(rows: DataFrame, log_path: str, by_arrival_day: bool = False)
     writer.parquet(log_path)
 
 
+def deliver(rows: DataFrame, log_path: str, delivery: str) -> None:
+    """Store one named delivery in a log kept by arrival day; delivered again, it replaces itself.
+
+    Repeat a delivery with the same rows. Other deliveries are never touched.
+    """
+    (rows.select(*TRACKING_COLUMNS, F.substring("ts", 1, 10).alias(ARRIVAL_DAY), F.lit(delivery).alias("delivery"))
+         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(ARRIVAL_DAY, "delivery").parquet(log_path))
+
+
+def newest_day(spark: SparkSession, log_path: str) -> DataFrame:
+    """The rows of the newest day of a log kept by arrival day, found by the names of its folders."""
+    days = [unquote(name.partition("=")[2]) for name in list_names(spark, log_path) if name.startswith(f"{ARRIVAL_DAY}=")]
+    newest = max((day for day in days if day != NO_DAY), default=None)
+    if newest is None:
+        return spark.createDataFrame([], TRACKING_SCHEMA)
+    return conform(read_tracking(spark, log_path, by_arrival_day=True).where(F.col(ARRIVAL_DAY) == newest))
+
+
 def read_store(spark: SparkSession, fmt: str, options: dict[str, str]) -> DataFrame:
     """The log from a non-file store (for example a Cassandra keyspace and table)."""
     return conform(spark.read.format(fmt).options(**options).load())

@@ -1,25 +1,14 @@
-"""Stream sources, state store choice, scheduled catch-up runs and idempotent upserts."""
+"""Stream sources, micro-batches and scheduled catch-up runs."""
 
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from jobtally.schemas import TRACKING_SCHEMA
-from jobtally.session import path_exists, remove_dir
-
-ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-
-
-def use_rocksdb_state(spark: SparkSession) -> None:
-    """Keep streaming state in RocksDB, which spills to local disk instead of holding it on the heap.
-
-    Must be set before a query first starts; the checkpoint remembers it.
-    """
-    spark.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB_PROVIDER)
+from jobtally.session import path_exists
 
 
 def log_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -42,52 +31,12 @@ def table_exists(spark: SparkSession, path: str) -> bool:
     return path_exists(spark, path)
 
 
-def upsert_partitions(batch: DataFrame, table: str, key: list[str], partition_by: list[str],
-                      staging: str) -> None:
-    """Replace the rows of ``key`` values found in ``batch`` and keep every other row.
-
-    Only partitions that hold a changed key are read and rewritten (the
-    touched partition values, one row each, filter the table by a broadcast
-    semi-join). The merged partitions are first written to ``staging`` and
-    then swapped in with a dynamic partition overwrite, so the table is never
-    read and overwritten by the same job. Applying the same batch twice gives
-    the same table, and a retry of a batch whose staging folder is complete
-    republishes it, so a micro-batch retried after a failure does no harm. A
-    table that does not exist yet is simply created.
-    """
-    spark = batch.sparkSession
-    if path_exists(spark, f"{staging}/_SUCCESS"):
-        _publish(spark, staging, table, batch.schema, partition_by)
-        return
-    batch = batch.persist()
-    try:
-        touched = batch.select(*partition_by).distinct().collect()
-        if not touched:
-            return
-        if not table_exists(spark, table):
-            batch.write.mode("append").partitionBy(*partition_by).parquet(table)
-            return
-        parts = spark.createDataFrame(touched, batch.select(*partition_by).schema)
-        existing = spark.read.schema(batch.schema).parquet(table).join(F.broadcast(parts), partition_by, "left_semi")
-        merged = existing.join(batch.select(*key), key, "left_anti").unionByName(batch)
-        merged.hint("rebalance", *partition_by).write.mode("overwrite").partitionBy(*partition_by).parquet(staging)
-    finally:
-        batch.unpersist()
-    _publish(spark, staging, table, batch.schema, partition_by)
-    remove_dir(spark, staging)  # written above, and published
-
-
-def _publish(spark: SparkSession, staging: str, table: str, schema, partition_by: list[str]) -> None:
-    """Swap the staged partitions into the table.
-
-    The staged folder is complete (it has its success marker) before this
-    runs, so a micro-batch retried after a failure during the swap publishes
-    the same staged rows again instead of merging against a half-swapped
-    table.
-    """
-    (spark.read.schema(schema).parquet(staging)
-          .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-          .partitionBy(*partition_by).parquet(table))
+def start_batches(stream: DataFrame, write: Callable[[DataFrame, int], None], checkpoint: str,
+                  available_now: bool = True, interval: str = "30 seconds") -> StreamingQuery:
+    """Hand each micro-batch and its number to ``write``; after a failure, the last one comes again."""
+    writer = stream.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
+    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=interval)
+    return writer.start()
 
 
 def deliver_and_run(spark: SparkSession, deliveries: Iterable[DataFrame], landing: str,

@@ -1,12 +1,9 @@
-"""The hourly fact table kept current by a streaming aggregation.
-
-The stream decodes event times, keeps loadable rows and aggregates the raw
-measures per grain key in ``update`` mode, with no watermark: an event is
-never dropped for lateness, however old. Each micro-batch carries the full
-current totals of the keys it changed; ``foreachBatch`` joins the company at
-that moment and upserts those keys into the Parquet table (partitioned by
-date), so a retried batch rewrites the same values. State is one row per
-key, kept in RocksDB.
+"""The hourly fact table kept current by a stream.
+
+Each micro-batch adds up its own loadable rows per key, joins the company as it is at that moment, and
+writes these sums as files of their own; the table is their total (see :mod:`jobtally.sources.sums`).
+So a micro-batch writes only the keys it changes, a repeated one changes nothing, no
+state grows with the stream, and no event is dropped for lateness, however old.
 """
 
 from __future__ import annotations
@@ -17,54 +14,45 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from jobtally.functions.events import CLICK, CONVERSION, QUALIFIED, UNQUALIFIED, click_bid, count_type, loadable
+from jobtally.functions.events import loadable
 from jobtally.operators.enrich import attach_company
-from jobtally.operators.funnel import keyed
+from jobtally.operators.funnel import funnel_hourly
 from jobtally.plans.facts import SOURCE_LABEL
-from jobtally.schemas import FACT_COLUMNS, GRAIN
-from jobtally.streaming.common import log_stream, upsert_partitions, use_rocksdb_state
+from jobtally.schemas import FACT_COLUMNS, FACT_SCHEMA, GRAIN, MEASURES
+from jobtally.sources.sums import MERGE_EVERY, SumTable
+from jobtally.streaming.common import log_stream, start_batches
 
+STORED = [*GRAIN, *MEASURES, "company_id"]
+STORED_SCHEMA = ", ".join(f"{c} {FACT_SCHEMA[c].dataType.simpleString()}" for c in STORED)
 
-def running_totals(stream: DataFrame) -> DataFrame:
-    """Streaming per-key totals of the raw measures.
 
-    Every key stays in state for good, so no event is ever dropped, however late.
-    """
-    rows = keyed(loadable(stream))
-    keys = list(GRAIN)
-    return rows.groupBy(*keys).agg(
-        count_type(UNQUALIFIED).alias("disqualified_application"),
-        count_type(QUALIFIED).alias("qualified_application"),
-        count_type(CONVERSION).alias("conversion"),
-        count_type(CLICK).alias("clicks"),
-        F.sum(click_bid()).alias("spend_hour")).select(*GRAIN, "disqualified_application",
-                                                        "qualified_application", "conversion", "clicks",
-                                                        "spend_hour")
-
-
-def shape_facts(totals: DataFrame, jobs: DataFrame, source_label: str = SOURCE_LABEL) -> DataFrame:
-    """Totals in the fact table's form: empty counts as NULL, mean bid, company, label."""
-    out = totals
-    for c in ("disqualified_application", "qualified_application", "conversion", "clicks"):
-        out = out.withColumn(c, F.nullif(F.col(c), F.lit(0).cast("bigint")))
-    out = out.withColumn("bid_set", F.col("spend_hour") / F.col("clicks"))
-    return attach_company(out, jobs).withColumn("sources", F.lit(source_label)).select(*FACT_COLUMNS)
+def _add_up(rows: DataFrame) -> DataFrame:
+    return rows.groupBy(*GRAIN).agg(*[F.sum(m).alias(m) for m in MEASURES], F.max_by("company_id", "batch").alias("company_id"))
+
+
+def streamed_sums(spark: SparkSession, table: str) -> SumTable:
+    return SumTable(spark, table, STORED_SCHEMA, _add_up)
+
+
+def add_batch(batch: DataFrame, batch_id: int, jobs: DataFrame, table: str, merge_every: int = MERGE_EVERY) -> None:
+    """Book one micro-batch of the log; booking it again replaces it."""
+    sums = streamed_sums(batch.sparkSession, table)
+    sums.merge_older(batch_id, merge_every)
+    sums.add(attach_company(funnel_hourly(loadable(batch)), jobs).select(*STORED), batch_id)
+
+
+def read_streamed_facts(spark: SparkSession, table: str, source_label: str = SOURCE_LABEL) -> DataFrame:
+    """The fact table that the stream has written so far, one row per key; empty before its first batch."""
+    facts = streamed_sums(spark, table).read().withColumn("bid_set", F.col("spend_hour") / F.col("clicks"))
+    return facts.withColumn("sources", F.lit(source_label)).select(*FACT_COLUMNS)
 
 
 def start_hourly_facts_stream(spark: SparkSession, source: str, jobs: Callable[[], DataFrame], table: str,
                               checkpoint: str, available_now: bool = True,
                               interval: str = "30 seconds") -> StreamingQuery:
-    """Start (or resume from ``checkpoint``) the stream that upserts facts into ``table``.
-
-    ``jobs`` is called for every micro-batch, so dimension changes are seen.    """
-    use_rocksdb_state(spark)
-    totals = running_totals(log_stream(spark, source))
+    """Start (or resume from ``checkpoint``) the stream that keeps ``table`` current.
 
-    def write_batch(batch: DataFrame, batch_id: int) -> None:
-        facts = shape_facts(batch, jobs())
-        upsert_partitions(facts, table, GRAIN, ["dates"], f"{checkpoint}/_staging/{batch_id}")
-
-    writer = (totals.writeStream.outputMode("update").foreachBatch(write_batch)
-                    .option("checkpointLocation", checkpoint))
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=interval)
-    return writer.start()
+    ``jobs`` is called for every micro-batch, so dimension changes are seen.
+    """
+    return start_batches(log_stream(spark, source), lambda batch, batch_id: add_batch(batch, batch_id, jobs(), table),
+                         checkpoint, available_now, interval)

@@ -1,7 +1,7 @@
 """Counting events that arrive after their hour has been published.
 
-Each micro-batch leaves its event hours in a folder of its own, so the published hours outlive a
-restart, and a repeated micro-batch compares with the ones before it and replaces what it wrote.
+Each micro-batch stores its event hours, so the published hours outlive a restart, and a
+repeated micro-batch compares with the ones before it and replaces what it wrote.
 """
 
 from __future__ import annotations
@@ -11,25 +11,24 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from jobtally.functions.events import loadable
-from jobtally.session import path_exists
-from jobtally.streaming.common import log_stream
-
-HOURS_SCHEMA = "hour_start timestamp_ntz, events bigint, late boolean"
-
-
-def record_batch(batch: DataFrame, batch_id: int, table: str) -> None:
-    """Write the event hours of a micro-batch, then one row with its number of events and late events."""
-    spark, hours = batch.sparkSession, f"{table}/hours"
-    found = (loadable(batch).groupBy(F.date_trunc("hour", "event_time").cast("timestamp_ntz").alias("hour_start"))
-                            .agg(F.count(F.lit(1)).alias("events")))
-    if path_exists(spark, hours):
-        published = (spark.read.schema(f"{HOURS_SCHEMA}, batch bigint").parquet(hours)
-                          .where(F.col("batch") < batch_id).groupBy("hour_start").agg(F.lit(True).alias("late")))
-        found = found.join(published, "hour_start", "left").fillna(False, "late")
-    else:
-        found = found.withColumn("late", F.lit(False))
-    found.write.mode("overwrite").parquet(f"{hours}/batch={batch_id}")
-    (spark.read.schema(HOURS_SCHEMA).parquet(f"{hours}/batch={batch_id}")
+from jobtally.sources.sums import MERGE_EVERY, SumTable
+from jobtally.streaming.common import log_stream, start_batches
+
+
+def published_hours(spark: SparkSession, table: str) -> SumTable:
+    """Events per event hour seen so far."""
+    return SumTable(spark, f"{table}/hours", "hour_start timestamp_ntz, events bigint",
+                    lambda rows: rows.groupBy("hour_start").agg(F.sum("events").alias("events")))
+
+
+def record_batch(batch: DataFrame, batch_id: int, table: str, merge_every: int = MERGE_EVERY) -> None:
+    """Store the event hours of a micro-batch, then one row with its number of events and late events."""
+    hours = published_hours(batch.sparkSession, table)
+    hours.merge_older(batch_id, merge_every)
+    hours.add(loadable(batch).groupBy(F.date_trunc("hour", "event_time").cast("timestamp_ntz").alias("hour_start"))
+              .agg(F.count(F.lit(1)).alias("events")), batch_id)
+    earlier = hours.read(before=batch_id).select("hour_start", F.lit(True).alias("late"))
+    (hours.rows().where(F.col("batch") == batch_id).join(earlier, "hour_start", "left")
           .agg(F.coalesce(F.sum("events"), F.lit(0)).alias("events"),
                F.coalesce(F.sum(F.when(F.col("late"), F.col("events"))), F.lit(0)).alias("late_events"))
           .write.mode("overwrite").parquet(f"{table}/alerts/batch={batch_id}"))
@@ -42,8 +41,5 @@ def read_alerts(spark: SparkSession, table: str) -> DataFrame:
 
 def start_late_alerts(spark: SparkSession, source: str, table: str, checkpoint: str,
                       available_now: bool = True, interval: str = "30 seconds") -> StreamingQuery:
-    writer = (log_stream(spark, source).writeStream
-              .foreachBatch(lambda batch, batch_id: record_batch(batch, batch_id, table))
-              .option("checkpointLocation", checkpoint))
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=interval)
-    return writer.start()
+    return start_batches(log_stream(spark, source), lambda batch, batch_id: record_batch(batch, batch_id, table),
+                         checkpoint, available_now, interval)

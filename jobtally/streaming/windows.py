@@ -1,9 +1,8 @@
-"""Windowed streaming aggregates of clicks and spend.
+"""Clicks and spend in event-time windows, from a stream.
 
-Windows are on event time (the UUID time). Without a watermark no row is
-dropped for lateness; the price is state that grows with the number of
-(key, window) pairs, kept in RocksDB. Each micro-batch's changed windows are
-upserted into a Parquet table partitioned by the window's date.
+Windows are on event time (the UUID time). Each micro-batch writes the sums of its own clicks per key and
+window, and readers add them up (see :mod:`jobtally.sources.sums`). So no window has to stay in
+memory to wait for late clicks, and none of these is dropped.
 """
 
 from __future__ import annotations
@@ -12,35 +11,33 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from jobtally.functions.events import CLICK, loadable
-from jobtally.streaming.common import log_stream, upsert_partitions, use_rocksdb_state
+from jobtally.functions.events import CLICK, click_bid, loadable
+from jobtally.sources.sums import MERGE_EVERY, SumTable
+from jobtally.streaming.common import log_stream, start_batches
 
 
-def _clicks(stream: DataFrame, key: str) -> DataFrame:
-    rows = loadable(stream).where(F.col("custom_track") == CLICK)
-    return rows.select(F.coalesce(F.col(key), F.lit(0).cast("bigint")).alias(key), "event_time",
-                       F.coalesce(F.col("bid"), F.lit(0).cast("bigint")).alias("bid"))
+def windowed_clicks(log_df: DataFrame, key: str, length: str, slide: str | None = None) -> DataFrame:
+    """Clicks and spend per key (NULL as 0) and event-time window, tumbling or sliding with ``slide``."""
+    window = F.window("event_time", length, slide) if slide else F.window("event_time", length)
+    clicks = loadable(log_df).where(F.col("custom_track") == CLICK).fillna(0, key)
+    return (clicks.groupBy(key, window.alias("w")).agg(F.count(F.lit(1)).alias("clicks"), F.sum(click_bid()).alias("spend"))
+            .select(key, F.col("w.start").alias("window_start"), "clicks", "spend"))
 
 
-def windowed_clicks(stream: DataFrame, key: str, length: str, slide: str | None = None) -> DataFrame:
-    """Clicks and spend per key and event-time window (tumbling, or sliding with ``slide``)."""
-    window = F.window("event_time", length, slide) if slide else F.window("event_time", length)
-    agg = (_clicks(stream, key).groupBy(key, window.alias("w"))
-           .agg(F.count(F.lit(1)).alias("clicks"), F.sum("bid").alias("spend")))
-    return agg.select(key, F.col("w.start").alias("window_start"), "clicks", "spend",
-                      F.to_date(F.col("w.start")).alias("window_date"))
+def window_sums(spark: SparkSession, table: str, key: str) -> SumTable:
+    """The stored windows; ``read`` gives one row per key and window with a click."""
+    def add_up(rows: DataFrame) -> DataFrame:
+        return rows.groupBy(key, "window_start").agg(F.sum("clicks").alias("clicks"), F.sum("spend").alias("spend"))
+
+    return SumTable(spark, table, f"{key} bigint, window_start timestamp_ntz, clicks bigint, spend bigint", add_up)
 
 
 def start_windowed_clicks(spark: SparkSession, source: str, table: str, checkpoint: str, key: str,
                           length: str, slide: str | None = None, available_now: bool = True,
-                          interval: str = "30 seconds") -> StreamingQuery:
-    use_rocksdb_state(spark)
-    agg = windowed_clicks(log_stream(spark, source), key, length, slide)
-
-    def write_batch(batch: DataFrame, batch_id: int) -> None:
-        upsert_partitions(batch, table, [key, "window_start"], ["window_date"],
-                          f"{checkpoint}/_staging/{batch_id}")
+                          interval: str = "30 seconds", merge_every: int = MERGE_EVERY) -> StreamingQuery:
+    def add_batch(batch: DataFrame, batch_id: int) -> None:
+        sums = window_sums(batch.sparkSession, table, key)
+        sums.merge_older(batch_id, merge_every)
+        sums.add(windowed_clicks(batch, key, length, slide), batch_id)
 
-    writer = agg.writeStream.outputMode("update").foreachBatch(write_batch).option("checkpointLocation", checkpoint)
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=interval)
-    return writer.start()
+    return start_batches(log_stream(spark, source), add_batch, checkpoint, available_now, interval)

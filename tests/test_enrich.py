@@ -1,6 +1,11 @@
 from pyspark.sql import functions as F
 
 from jobtally.operators.enrich import attach_company, hot_keys, skew_split_left_join
+from jobtally.plans.facts import HOURLY_FACTS_BATCH_SQL, REFRESHED_COMPANIES_SQL, hourly_facts, refreshed_companies
+from jobtally.schemas import FACT_COLUMNS
+from jobtally.sources.buckets import store_by_job
+from jobtally.sources.tables import read_jobs, read_log
+from tests.oracle import assert_same
 
 
 def _sorted(df):
@@ -19,7 +24,23 @@ def test_skew_split_join_equals_plain_join(spark):
     split = skew_split_left_join(events, jobs, "job_id", 10)
     plain = events.join(jobs, "job_id", "left")
     assert _sorted(split.select("job_id", "n", "company_id")) == _sorted(plain.select("job_id", "n", "company_id"))
-    forced = attach_company(events, jobs, max_broadcast_rows=5, split_hot_keys=10)
+    forced = attach_company(events, jobs, split_hot_keys=10)
     assert _sorted(forced.select("job_id", "n", "company_id")) == _sorted(plain.select("job_id", "n", "company_id"))
-    shuffled = attach_company(events, jobs, max_broadcast_rows=5)
-    assert _sorted(shuffled.select("job_id", "n", "company_id")) == _sorted(plain.select("job_id", "n", "company_id"))
+    assert _sorted(attach_company(events, jobs).select("job_id", "n", "company_id")) == _sorted(plain.select("job_id", "n", "company_id"))
+
+
+def test_facts_and_jobs_in_buckets_join_without_a_shuffle(spark, small_dir, tmp_path):
+    assert_same(refreshed_companies(spark, small_dir), small_dir, REFRESHED_COMPANIES_SQL)
+    jobs = read_jobs(spark, small_dir)
+    facts = hourly_facts(read_log(spark, small_dir), jobs)
+    stored = store_by_job(facts.drop("company_id"), "facts_in_buckets", str(tmp_path / "facts"), 8)
+    dimension = store_by_job(jobs, "jobs_in_buckets", str(tmp_path / "jobs"), 8)
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        joined = attach_company(stored, dimension).select(*FACT_COLUMNS)
+        plan = joined._jdf.queryExecution().executedPlan().toString()
+        assert "SortMergeJoin" in plan and "Exchange" not in plan
+        assert_same(joined, small_dir, HOURLY_FACTS_BATCH_SQL)
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)

@@ -60,6 +60,17 @@ def test_publish_replaces_rather_than_duplicates(spark, small_dir, derby):
     assert_same(W.read_table(spark, derby, "facts_by_day").select(*facts.columns), small_dir, HOURLY_FACTS_BATCH_SQL)
 
 
+def test_several_tasks_read_a_table_by_ranges_of_dates(spark, small_dir, derby):
+    facts = I.hourly_facts(read_log(spark, small_dir), read_jobs(spark, small_dir))
+    undated = facts.limit(3).withColumn("dates", F.lit(None).cast("date"))
+    W.append(facts.unionByName(undated), derby, "facts")
+    split = W.read_table(spark, derby, "facts", by_date="dates", parts=5)
+    assert 4 <= split.rdd.getNumPartitions() <= 5
+    assert split.exceptAll(W.read_table(spark, derby, "facts")).count() == 0 and split.count() == facts.count() + 3
+    assert max(r[1] for r in split.groupBy(F.spark_partition_id()).count().collect()) < 0.4 * facts.count()
+    assert W.read_table(spark, derby, "facts", by_date="dates", parts=1).rdd.getNumPartitions() == 1
+
+
 def test_statements_quote_names_as_the_database_does(spark):
     def of(url, keys):
         return W.swap_statements(spark, url, "facts", "staged", ["dates", "clicks"], keys)

@@ -14,34 +14,17 @@ def test_stream_sink_matches_expected_sql(spark, request, which, name):
     assert_same(getattr(P, name)(spark, data_dir), data_dir, getattr(P, name.upper() + "_SQL"))
 
 
-def test_upsert_replaces_keys_and_retries_from_staging(spark, tmp_path):
-    from jobtally.streaming.common import upsert_partitions
-    table, staging = str(tmp_path / "t"), str(tmp_path / "staging")
-    schema = "k bigint, d string, v bigint"
-    upsert_partitions(spark.createDataFrame([(1, "a", 1), (2, "a", 1), (3, "b", 1)], schema), table, ["k"], ["d"],
-                      str(tmp_path / "s0"))
-    batch = spark.createDataFrame([(2, "a", 5), (4, "b", 7)], schema)
-    upsert_partitions(batch, table, ["k"], ["d"], staging)
-    want = [(1, "a", 1), (2, "a", 5), (3, "b", 1), (4, "b", 7)]
-    read = lambda: sorted(tuple(r) for r in spark.read.parquet(table).select("k", "d", "v").collect())
-    assert read() == want
-    # The same batch again (a retry) finds its staged merge and publishes it: nothing doubles.
-    upsert_partitions(batch, table, ["k"], ["d"], staging)
-    assert read() == want
-
-
-def test_facts_stream_over_a_log_folder_leaves_no_staging(spark, small_dir, tmp_path):
+def test_facts_stream_over_a_log_folder(spark, small_dir, tmp_path):
     from jobtally.plans.facts import hourly_facts_sql
     from jobtally.sources.tables import read_jobs, read_log
     from jobtally.streaming.common import deliver_and_run
-    from jobtally.streaming.facts_stream import start_hourly_facts_stream
+    from jobtally.streaming.facts_stream import read_streamed_facts, start_hourly_facts_stream
     root = str(tmp_path)
     deliveries = [read_log(spark, small_dir, (t,)) for t in ("tracking", "tracking_next")]
     deliver_and_run(spark, deliveries, f"{root}/log",
                     lambda: start_hourly_facts_stream(spark, f"{root}/log", lambda: read_jobs(spark, small_dir),
                                                       f"{root}/facts", f"{root}/ck"))
-    from jobtally.schemas import FACT_COLUMNS
-    assert_same(spark.read.parquet(f"{root}/facts").select(*FACT_COLUMNS), small_dir,
+    assert_same(read_streamed_facts(spark, f"{root}/facts"), small_dir,
                 hourly_facts_sql(("tracking", "tracking_next")))
 
 
