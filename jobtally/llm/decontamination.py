@@ -13,11 +13,12 @@ place, and then all words of the window but one.
 from __future__ import annotations
 
 import string
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from jobtally.llm.tables import join_small
+from jobtally.llm.tables import BROADCAST_ROWS, join_small
 
 WINDOW = 10
 ANCHORS = 2  # rarest terms looked up for each window
@@ -91,22 +92,42 @@ def candidate_starts(docs: DataFrame, windows: DataFrame, slack: int = 0) -> Dat
             .where("near = anchors").select("window", "doc_id", "start"))
 
 
-def edited_starts(docs: DataFrame, windows: DataFrame) -> DataFrame:
+def edited_starts(docs: DataFrame, windows: DataFrame, length: int = WINDOW) -> DataFrame:
     """``window, doc_id, start`` where a window may stand with one word changed, added or left out.
 
-    One more term is looked up than for exact matches. Such an edit spares two of the three and
-    moves them apart by one word at most: they put the window at ``start`` or one word before it.
+    Such an edit spares two of the three rarest terms and moves them apart by one word at most: they
+    put the window at ``start`` or one word before it. So one of the two rarest is always there: only
+    these are looked up, and the third, often a frequent word, is sought beside their postings.
     Places of unchanged windows are among these.
     """
     anchors = rarest_terms(docs, windows, ANCHORS + 1, absent=1).checkpoint()
-    postings = term_positions(docs, anchors.select("term").distinct().checkpoint())
+    third = anchors.where(F.col("anchor") > ANCHORS).select("window", F.col("term").alias("third"), F.col("place").alias("third_place"))
+    rarest = anchors.where(F.col("anchor") <= ANCHORS).join(third, "window", "left").checkpoint()
     start = F.col("position") - F.col("place")
-    return (join_small(postings, anchors, ["term"], "inner")
-            .select("window", "doc_id", "anchor", "anchors", F.explode(F.array(start, start + 1)).alias("start"))
-            .groupBy("window", "doc_id", "start", "anchors").agg(F.expr("bit_or(shiftleft(1, anchor))").alias("met"))
+    # Words from ``position - length`` on lie in ``near``; the third term's place in it follows from the start.
+    place = F.col("start") + F.col("third_place") - F.greatest(F.col("position") - length, F.lit(0))
+    beside = F.array_contains(F.slice("near", F.greatest(place, F.lit(1)), 2), F.col("third"))
+    met = F.expr("shiftleft(1, anchor)").bitwiseOR(F.when(beside, 2 << ANCHORS).otherwise(0))
+    return (join_small(postings_in_context(docs, rarest.select("term").distinct().checkpoint(), length), rarest, ["term"], "inner")
+            .withColumn("start", F.explode(F.array(start, start + 1)))
+            .groupBy("window", "doc_id", "start", "anchors").agg(F.bit_or(met).alias("met"))
             .where(f"bit_count(met) >= least(anchors, {ANCHORS})").select("window", "doc_id", "start"))
 
 
+def postings_in_context(docs: DataFrame, terms: DataFrame, reach: int) -> DataFrame:
+    """Postings ``term, doc_id, position`` of the given terms, with the words up to ``reach`` places away in ``near``.
+
+    The terms are broadcast; more than BROADCAST_ROWS of them take several passes over the documents.
+    """
+    held = docs.where("doc_id is not null").select("doc_id", words().alias("words")).select(
+        "doc_id", "words", F.posexplode("words").alias("position", "term"))
+    passes = 1 + terms.count() // BROADCAST_ROWS
+    first = F.greatest(F.col("position") - reach, F.lit(0))
+    return reduce(DataFrame.unionByName, [
+        held.join(F.broadcast(terms.where(F.pmod(F.xxhash64("term"), F.lit(passes)) == k)), "term")
+            .select("term", "doc_id", "position", F.slice("words", first + 1, 2 * reach + 2).alias("near")) for k in range(passes)])
+
+
 def exact_matches(docs: DataFrame, windows: DataFrame) -> DataFrame:
     """Every row of ``docs`` as ``doc_id, words, found``: the places where whole windows stand.
 
@@ -153,7 +174,7 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame, length: int = WINDO
         return (match["start"] >= 0) & (F.size(terms) == length) & (F.size(F.filter(terms, near)) >= length - 1)
 
     windows = benchmark_windows(benchmark, length).checkpoint()
-    found = _with_places(docs, windows, edited_starts(docs, windows)).select(
+    found = _with_places(docs, windows, edited_starts(docs, windows, length)).select(
         "doc_id", "words", F.filter("places", _stands).alias("found"), F.filter("places", edited).alias("edited"))
     hits = found.select(
         "doc_id", F.size("words").cast("long").alias("n_words"),
