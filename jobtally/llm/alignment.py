@@ -3,7 +3,7 @@
 Tokens of both tokenizers whose bytes overlap belong together. Every token points to the overlapping
 token that reaches farthest right; following the pointers with doubled steps leads each
 token to the last one of its group, which labels it. A word with the space before it never shares a token
-with its neighbours in either vocabulary, so each distinct word of a few megabytes of text is
+with its neighbours in either vocabulary, so each distinct word of some megabytes of text is
 encoded and aligned once and counted as often as it occurs.
 """
 
@@ -26,7 +26,7 @@ from jobtally.llm.tables import id_type, map_texts
 
 BYTE_BPE, PIECE_BPE = "byte_bpe_50k.tiktoken", "piece_bpe_32k.model"
 WINDOW = 1 << 20  # characters of one text cut into words at a time
-TOGETHER = 1 << 22  # characters whose distinct words are aligned together
+TOGETHER = 1 << 24  # bytes of text whose distinct words are aligned together
 HELD_PAIRS = 500_000  # most frequent id pairs that every task holds; the counts of others are joined
 SUMS = ["n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum"]
 _CUT = re.compile(r"(?<! )(?= \S)")
@@ -49,6 +49,7 @@ class Tokenizers:
         pieces = [self._b.id_to_piece(k) for k in range(self._b.get_piece_size())]
         self._b_bytes = [bytes([int(p[3:5], 16)]) if self._b.is_byte(k) else p.replace("▁", " ").encode() for k, p in enumerate(pieces)]
         self._b_widths = np.array([len(piece) for piece in self._b_bytes], np.int64)
+        self._names = np.arange(max(len(self._a_widths), len(pieces))).astype("S")
 
     def align(self, words: list[str]) -> Words:
         """Align words that each begin with a space."""
@@ -56,7 +57,7 @@ class Tokenizers:
         b = self._b.encode([word[1:] for word in words], num_threads=1)
         same = np.array([b"".join(map(self._b_bytes.__getitem__, ids)) == word.encode() for word, ids in zip(words, b)], bool)
         a, b = ([ids if kept else [] for ids, kept in zip(side, same)] for side in (a, b))
-        return Words(a, b, same, self._a_widths, self._b_widths)
+        return Words(a, b, same, self._a_widths, self._b_widths, self._names)
 
 
 class Words:
@@ -65,17 +66,19 @@ class Words:
     ``same`` tells whether both token sequences spell the word; one that doesn't has no tokens.
     """
 
-    def __init__(self, a: list[list[int]], b: list[list[int]], same: np.ndarray, a_widths: np.ndarray, b_widths: np.ndarray):
+    def __init__(self, a: list[list[int]], b: list[list[int]], same: np.ndarray, a_widths: np.ndarray, b_widths: np.ndarray,
+                 names: np.ndarray):
         self.same, self.n_a, self.n_b = same, np.array([*map(len, a)], np.int64), np.array([*map(len, b)], np.int64)
         a_ids, b_ids = (np.array([i for ids in side for i in ids], np.int64) for side in (a, b))
         a_ends, b_ends = np.cumsum(a_widths[a_ids]), np.cumsum(b_widths[b_ids])
         a_word, b_word = np.repeat(np.arange(len(a)), self.n_a), np.repeat(np.arange(len(b)), self.n_b)
 
         last = last_tokens(a_ends, b_ends)
-        self.n_groups = np.bincount(b_word[np.unique(last) - len(a_ids)], minlength=len(a))
-        self._texts = group_texts(np.concatenate([a_ids, b_ids]), last, len(a_ids), np.concatenate([a_word, b_word]), len(a))
+        self.n_groups = np.bincount(b_word[last[len(a_ids):] == np.arange(len(a_ids), len(last))], minlength=len(a))
+        self._texts = group_texts(names[np.concatenate([a_ids, b_ids])], last, len(a_ids), np.concatenate([a_word, b_word]), len(a))
 
-        ends = np.union1d(a_ends, b_ends)  # each overlap of two tokens ends where the first of them does
+        ends = np.sort(np.concatenate([a_ends, b_ends]), kind="stable")  # each overlap of two tokens ends where the first of them does
+        ends = ends[np.diff(ends, prepend=0) > 0]
         from_a, from_b = np.searchsorted(a_ends, ends), np.searchsorted(b_ends, ends)
         self.pairs = a_ids[from_a] << 32 | b_ids[from_b]
         self.n_links = np.bincount(a_word[from_a], minlength=len(a))
@@ -115,13 +118,13 @@ def last_tokens(a_ends: np.ndarray, b_ends: np.ndarray) -> np.ndarray:
 
 
 def group_texts(ids: np.ndarray, last: np.ndarray, n_a: int, word: np.ndarray, words: int) -> list[bytes]:
-    """Per word ``a1,a2|b1;a3|b2``: the ids of each group, those of a first."""
+    """Per word ``a1,a2|b1;a3|b2``: the ids (as text) of each group, those of a first."""
     side = np.arange(len(ids)) >= n_a
     order = np.lexsort((side, last))
     after = np.full(len(ids), b";", "S1")
     same_group = last[order][1:] == last[order][:-1]
     after[:-1][same_group] = np.where(side[order][1:] == side[order][:-1], b",", b"|")[same_group]
-    parts = np.char.add(ids[order].astype("S10"), after).tolist()
+    parts = np.char.add(ids[order], after).tolist()
     cuts = np.concatenate([[0], np.cumsum(np.bincount(word, minlength=words))]).tolist()
     return [b"".join(parts[start:end])[:-1] for start, end in zip(cuts, cuts[1:])]
 
