@@ -4,6 +4,9 @@ Each stage takes ``(spark, docs, data_dir)`` and works on all documents that the
 kept; all but the last return the columns of ``documents``. ``run`` writes each stage's result as
 Parquet in the shared folder that ``spark.checkpoint.dir`` names and reads it again, so a lost
 executor or a failed stage never repeats the stages before it.
+
+Documents need ``doc_id`` and ``text``; other columns pass through all stages but the last. An empty
+table stays empty, and repeated rows, null texts and null ids are treated as each operator says.
 """
 
 from __future__ import annotations
@@ -15,7 +18,7 @@ from pyspark.sql import functions as F
 
 from jobtally.llm import decontamination, line_dedup, packing, quality_classifier, queries, simhash
 from jobtally.llm.tables import read_table
-from jobtally.session import run_dir
+from jobtally.session import remove_dir, run_dir
 
 LEAST_ITEM_WORDS = 8  # shorter benchmark items are phrases that any document may hold
 
@@ -27,15 +30,22 @@ def select_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataF
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop lines that an earlier document holds, and documents that lose their whole text by it."""
-    cleaned = line_dedup.clean(line_dedup.build_index(docs), docs)
+    """Drop lines that an earlier document holds, and documents that lose their whole text by it.
+
+    Null and empty texts lose nothing and stay. ``n_chars``, where there is one, follows the text.
+    """
+    others = F.struct(*[c for c in docs.columns if c != "text"]).alias("others")
+    cleaned = line_dedup.clean(line_dedup.build_index(docs), docs.select("doc_id", "text", others))
     left = cleaned.where((F.col("n_dropped") == 0) | (F.trim("text") != ""))
-    return left.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)).select(docs.columns)
+    kept = {c: F.col("others")[c] for c in docs.columns if c != "text"} | {"text": F.col("text")}
+    if "n_chars" in kept:
+        kept["n_chars"] = F.length("text").cast(docs.schema["n_chars"].dataType)
+    return left.select(*[kept[c].alias(c) for c in docs.columns])
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Keep one document of each group with SimHash fingerprints at most four bits apart."""
-    return simhash.drop_near_duplicates(docs, shingle_words=4, radius=4)
+    return simhash.drop_near_duplicates(docs, shingle_words=4, radius=4).select(docs.columns)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -63,9 +73,16 @@ STAGES = [
 
 
 def run(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Apply all stages to the table ``documents`` and return the packed sequences' pieces."""
-    docs, folder = read_table(spark, data_dir, "documents"), run_dir(spark, "corpus")
-    for k, (_, stage) in enumerate(STAGES):
-        stage(spark, docs, data_dir).write.parquet(f"{folder}/{k}")
-        docs = spark.read.parquet(f"{folder}/{k}")
+    """Apply all stages to the table ``documents`` and return the packed sequences' pieces.
+
+    Each stage's copy of the corpus is removed as soon as the next stage's is written.
+    """
+    docs, before = read_table(spark, data_dir, "documents"), None
+    for _, stage in STAGES:
+        folder = run_dir(spark, "corpus")
+        stage(spark, docs, data_dir).write.parquet(folder)
+        docs = spark.read.parquet(folder)
+        if before:
+            remove_dir(spark, before)
+        before = folder
     return docs
