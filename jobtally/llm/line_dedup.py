@@ -3,8 +3,8 @@
 A line's key is the line without white space around it and without ASCII case. Of the documents
 that hold a key, only the one with the smallest doc_id keeps its lines. The index knows exactly
 which documents hold which key, so a document can be taken out again and the lines it had
-displaced return elsewhere. A cuckoo filter per shard tells new keys from known ones, so that a
-new batch looks up only keys that may be known in the exact tables.
+displaced return elsewhere. A cuckoo filter per shard tells new keys from known ones: keys that
+it rules out are appended to the exact tables, and only the others are looked up there.
 """
 
 from __future__ import annotations
@@ -56,24 +56,26 @@ def build_index(docs: DataFrame, keys_per_shard: int = KEYS_PER_SHARD) -> LineIn
     """Index a first set of documents; shards are sized for its number of keys."""
     references = line_references(docs).checkpoint()
     shards = int(1 + references.agg(F.approx_count_distinct("key")).first()[0] // keys_per_shard)
-    counts = _counted(references, shards).checkpoint()
     none = docs.sparkSession.createDataFrame([], "shard int, filter binary")
-    return LineIndex(references, counts, _update(none, counts, CuckooFilter.add).checkpoint(), shards)
+    fresh, _, filters = _sift(none, _counted(references, shards))
+    return LineIndex(references, fresh, filters, shards)
 
 
 def insert(index: LineIndex, docs: DataFrame) -> LineIndex:
     """Add documents whose doc_ids the index doesn't hold yet.
 
-    Only keys that a filter may hold are looked up in the exact counts.
+    Keys that the filters rule out are new: they are appended without a lookup. Only the others are
+    looked up in the exact counts, which tell known keys from those that a filter mistook.
     """
     references = line_references(docs).checkpoint()
-    arrived = _probe(index.filters, _counted(references, index.shards)).checkpoint()
-    again = index.counts.select("key").join(arrived.where("maybe").select("key"), "key", "left_semi")
-    fresh = arrived.join(again, "key", "left_anti").drop("maybe").checkpoint()
-    counts = (index.counts.union(arrived.drop("maybe")).groupBy("key", "shard")
-              .agg(F.sum("n_docs").alias("n_docs"), F.min("first_doc").alias("first_doc")).checkpoint())
-    return LineIndex(index.references.union(references), counts,
-                     _update(index.filters, fresh, CuckooFilter.add).checkpoint(), index.shards)
+    fresh, maybe, filters = _sift(index.filters, _counted(references, index.shards))
+    mistaken = maybe.join(index.counts, "key", "left_anti").select(fresh.columns).checkpoint()
+    more = maybe.select("key", F.col("n_docs").alias("more"), F.col("first_doc").alias("other"))
+    known = index.counts.join(more, "key", "left").select(
+        "key", "shard", (F.col("n_docs") + F.coalesce("more", F.lit(0))).alias("n_docs"),
+        F.least("first_doc", "other").alias("first_doc"))
+    return LineIndex(index.references.union(references), known.union(fresh).union(mistaken).checkpoint(),
+                     _update(filters, mistaken, CuckooFilter.add).checkpoint(), index.shards)
 
 
 def delete(index: LineIndex, doc_ids: DataFrame) -> LineIndex:
@@ -134,15 +136,26 @@ def _words(keys: pa.ChunkedArray) -> np.ndarray:
     return np.frombuffer(b"".join(keys.to_pylist()), np.uint64)[::2]
 
 
-def _probe(filters: DataFrame, counted: DataFrame) -> DataFrame:
-    """Mark the keys that their shard's filter may hold."""
-    def look(key, keys, held):
-        found = held.column("filter").to_pylist()
-        maybe = CuckooFilter.from_bytes(found[0]).maybe(_words(keys.column("key"))) if found else np.zeros(len(keys), bool)
-        return keys.append_column("maybe", pa.array(maybe))
+def _sift(filters: DataFrame, counted: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Part keys into those that their shard's filter rules out and those that it may hold.
 
-    schema = counted.withColumn("maybe", F.lit(True)).schema
-    return counted.groupBy("shard").cogroup(filters.groupBy("shard")).applyInArrow(look, schema)
+    Returns both, and the filters with the first ones added.
+    """
+    names = counted.columns
+
+    def part(key, keys, held):
+        words, found = _words(keys.column("key")), held.column("filter").to_pylist()
+        marks = CuckooFilter.from_bytes(found[0]) if found else CuckooFilter(len(words))
+        maybe = marks.maybe(words) if found else np.zeros(len(words), bool)
+        marks.add(words[~maybe])
+        rows = keys.append_column("maybe", pa.array(maybe)).append_column("filter", pa.nulls(len(keys), pa.binary()))
+        last = pa.Table.from_pylist([{"shard": key[0].as_py(), "filter": marks.to_bytes()}], rows.schema)
+        return pa.concat_tables([rows, last])
+
+    schema = f"key binary, shard int, n_docs long, first_doc {counted.schema['first_doc'].dataType.simpleString()}, maybe boolean, filter binary"
+    parted = counted.groupBy("shard").cogroup(filters.groupBy("shard")).applyInArrow(part, schema).checkpoint()
+    return (parted.where("not maybe").select(names), parted.where("maybe").select(names),
+            parted.where("filter is not null").select("shard", "filter"))
 
 
 def _update(filters: DataFrame, keys: DataFrame, change) -> DataFrame:

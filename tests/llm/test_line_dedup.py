@@ -1,4 +1,5 @@
 import random
+from dataclasses import replace
 
 import numpy as np
 
@@ -60,3 +61,13 @@ def test_repeated_rows_null_ids_and_empty_table(spark):
     got = sorted((r.doc_id or 0, r.text, r.n_lines, r.n_dropped) for r in clean(build_index(docs), docs).collect())
     assert got == [(0, "one line that repeats", 1, 0), (1, "one line that repeats", 1, 0), (1, "one line that repeats", 1, 0), (2, "rest", 2, 1)]
     assert clean(build_index(docs.limit(0)), docs.limit(0)).count() == 0
+
+
+def test_only_keys_that_a_filter_may_hold_are_looked_up(spark):
+    frame = lambda rows: spark.createDataFrame(rows, "doc_id long, text string")
+    index = build_index(frame([(k, f"the line with number {k}") for k in range(5, 300)]), keys_per_shard=100)
+    more = frame([(k, f"the line with number {k + 200}") for k in range(5)] + [(1000, "a line that is new")])
+    assert insert(index, more).counts.count() == 296
+    # Filters that know nothing rule out every key, so that known ones are appended a second time.
+    blind = replace(index, filters=index.filters.limit(0))
+    assert insert(blind, more).counts.count() == 295 + 6
