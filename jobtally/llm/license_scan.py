@@ -1,73 +1,83 @@
-"""License notices in documents, found through the positional index of their rarest words.
+"""Licenses in documents, found through the positional index of their rarest words.
 
-The key phrase of each notice is looked up by its words with the highest inverse document
+The key phrase of each license passage is looked up by its words with the highest inverse document
 frequency; where their positions agree, the whole phrase is verified, and the words around it are
-compared with the notice's own at the same relative positions. All native DataFrame work.
+compared with the passage's own at the same relative positions. Which phrases follow each other
+then tells licenses apart that share most of their text. All native DataFrame work.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import re
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from jobtally.llm.decontamination import exact_matches
+from jobtally.llm.license_texts import LICENSES, PASSAGES, REACH
 
-# License, usual notice in lower-case words, and the phrase without which the notice doesn't count.
-NOTICES = [
-    ("apache", "licensed under the apache license version 2 0", "apache license"),
-    ("bsd", "redistribution and use in source and binary forms with or without modification are permitted", "source and binary forms"),
-    ("cc-by-nc", "licensed under cc by nc 4 0", "cc by nc"),
-    ("cc-by-nd", "licensed under cc by nd 4 0", "cc by nd"),
-    ("cc-by-sa", "licensed under cc by sa 4 0", "cc by sa"),
-    ("gpl", "licensed under the gnu general public license version 3", "general public license"),
-    ("mit", "released under the mit license", "mit license"),
-    ("mit", "permission is hereby granted free of charge to any person obtaining a copy", "permission is hereby granted free of charge"),
-    ("mpl", "subject to the terms of the mozilla public license v 2 0", "mozilla public license"),
-    ("reserved", "all rights reserved", "all rights reserved"),
-]
-# Phrases that name a license by themselves; their places are counted.
-NAMES = ["mit license", "apache license", "general public license"]
+# Phrases that name a license by themselves, and that license; their places are counted.
+NAMES = {"mit license": "mit", "apache license": "apache", "general public license": "gpl"}
 
 
 def scan_licenses(docs: DataFrame) -> DataFrame:
-    """Find license notices in every whole document.
+    """Find licenses in every whole document.
 
     Returns ``doc_id, n_words``; ``n_base, first_word, last_word``: how many places name one of
     NAMES, and the first and last word (from 0) where one starts; ``base_labels``, the licenses
     named there; ``labels``, all licenses found, both sorted and comma-joined; and ``score``, the
-    share of the best matching notice's words that stand around its key phrase (0: no notice).
+    share of the best matching passage's words that stand around its key phrase (0: none found).
+
+    A license is found where its first phrase stands, the phrase it needs starts within the next
+    REACH words, and the phrase that would make it another license doesn't.
 
     Null and empty texts have no words and no licenses. Repeated rows each get a row; documents
     without a doc_id are counted but not searched. Other columns are ignored.
     """
-    spark = docs.sparkSession
-    phrases: dict[str, list[str]] = {}
-    for k, (_, _, phrase) in enumerate(NOTICES):
-        phrases.setdefault(phrase, []).append(str(k))
-    windows = spark.createDataFrame([(p, p.split(), numbers) for p, numbers in phrases.items()],
-                                    "phrase string, terms array<string>, items array<string>")
-    notices = F.array(*[
-        F.struct(F.lit(label).alias("label"), F.array(*map(F.lit, notice.split())).alias("terms"),
-                 F.lit(notice[:notice.index(phrase)].count(" ")).alias("place")) for label, notice, phrase in NOTICES])
-
-    def alike(match, notice):
-        """Share of a notice's words that stand where the match puts them."""
-        first = match["start"] - notice["place"]
-        agree = F.filter(notice["terms"], lambda term, k: F.get("words", first + k) == term)
-        return F.size(agree) / F.size(notice["terms"])
-
-    def judged(match):
-        return F.transform(match["items"], lambda number: F.struct(
-            match["start"].alias("start"), match["phrase"].isin(NAMES).alias("named"),
-            F.get(notices, number.cast("int"))["label"].alias("label"),
-            alike(match, F.get(notices, number.cast("int"))).alias("alike")))
-
-    found = exact_matches(docs, windows).select(
-        "doc_id", F.size("words").cast("long").alias("n_words"), F.flatten(F.transform("found", judged)).alias("found"))
-    named = F.filter("found", lambda x: x["named"])
-    joined = lambda rows: F.array_join(F.array_sort(F.array_distinct(F.transform(rows, lambda x: x["label"]))), ",")
+    windows = docs.sparkSession.createDataFrame(
+        [(phrase, phrase.split(), [str(k)]) for k, (phrase, _) in enumerate(PASSAGES)],
+        "phrase string, terms array<string>, items array<string>")
+    found = exact_matches(docs, windows)
+    named = F.filter("found", lambda x: x["phrase"].isin(*NAMES))
     starts = F.transform(named, lambda x: x["start"].cast("long"))
     return found.select(
-        "doc_id", "n_words", F.size(named).cast("long").alias("n_base"), F.array_min(starts).alias("first_word"),
-        F.array_max(starts).alias("last_word"), joined(named).alias("base_labels"), joined(F.col("found")).alias("labels"),
-        F.coalesce(F.array_max("found.alike"), F.lit(0.0)).alias("score"))
+        "doc_id", F.size("words").cast("long").alias("n_words"), F.size(named).cast("long").alias("n_base"),
+        F.array_min(starts).alias("first_word"), F.array_max(starts).alias("last_word"),
+        _labels((label, F.array_contains(named["phrase"], phrase)) for phrase, label in NAMES.items()).alias("base_labels"),
+        F.when(F.size("found") > 0, _labels((label, _licensed(*phrases)) for label, *phrases in LICENSES)).otherwise("").alias("labels"),
+        F.coalesce(F.array_max(F.transform("found", _likeness)), F.lit(0.0)).alias("score"))
+
+
+def _labels(judged) -> Column:
+    """The labels whose condition holds, distinct, sorted and comma-joined."""
+    held = F.array(*[F.when(condition, F.lit(label)) for label, condition in judged])
+    return F.array_join(F.array_sort(F.array_distinct(F.array_compact(held))), ",")
+
+
+def _licensed(first: str, needed: str, barred: str) -> Column:
+    """Whether ``first`` stands somewhere with ``needed``, but not ``barred``, in the REACH words after it."""
+    def follows(place: Column, phrase: str) -> Column:
+        return F.exists("found", lambda x: (x["phrase"] == phrase) & x["start"].between(place["start"], place["start"] + REACH))
+
+    def holds(place: Column) -> Column:
+        right = place["phrase"] == first
+        if needed:
+            right = right & follows(place, needed)
+        return right & ~follows(place, barred) if barred else right
+
+    return F.exists("found", holds)
+
+
+def _likeness(match: Column) -> Column:
+    """Share of a passage's words that stand where the match puts them."""
+    share = F.lit(0.0)
+    for phrase, passage in PASSAGES:
+        terms = re.findall("[0-9a-z]+", passage.lower())
+        first = match["start"] - " ".join(terms).split(phrase)[0].count(" ")
+        share = F.when(match["phrase"] == phrase, _agreeing(terms, first) / len(terms)).otherwise(share)
+    return share
+
+
+def _agreeing(terms: list[str], first: Column) -> Column:
+    """How many of the terms stand in ``words`` in their order from ``first`` on."""
+    return F.size(F.filter(F.array(*map(F.lit, terms)), lambda term, k: F.get("words", first + k) == term))

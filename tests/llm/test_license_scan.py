@@ -1,6 +1,8 @@
+import random
 import re
 
 from jobtally.llm.license_scan import scan_licenses
+from jobtally.llm.license_texts import LICENSES, PASSAGES, REACH
 
 NAMES = {"mit license": "mit", "apache license": "apache", "general public license": "gpl"}
 
@@ -22,3 +24,41 @@ def test_notices_and_odd_rows(spark):
         assert r.base_labels == ",".join(sorted({label for _, label in starts}))
         assert set(r.base_labels.split(",")) - {""} <= set(r.labels.split(",")) and 0 <= r.score <= 1
     assert by_id[1].score == 1 and by_id[5].labels == "cc-by-nc" and by_id[7].labels == "mit" and by_id[4].score == 0
+
+
+def plain(text):
+    """Expected labels by brute force."""
+    words = re.findall("[0-9a-z]+", text.lower())
+    places = {"": []}
+    for phrase, _ in PASSAGES:
+        terms = phrase.split()
+        places[phrase] = [k for k in range(len(words)) if words[k:k + len(terms)] == terms]
+    near = lambda k, phrase: any(k <= other <= k + REACH for other in places[phrase])
+    return ",".join(sorted({label for label, first, needed, barred in LICENSES
+                            if any((not needed or near(k, needed)) and not near(k, barred) for k in places[first])}))
+
+
+def test_labels_match_brute_force(spark):
+    # Made-up files, put together from passages of licenses.
+    rng = random.Random(11)
+    filler = lambda: " ".join(rng.choice(["the", "license", "version", "2", "software", "of", "public"]) for _ in range(rng.choice([0, 3, 60, 200])))
+    texts = [" ".join(f"{filler()} {rng.choice(PASSAGES)[1]}" for _ in range(rng.randrange(5))) for _ in range(150)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    assert {r.doc_id: r.labels for r in scan_licenses(docs).collect()} == dict(enumerate(map(plain, texts)))
+
+
+def test_licenses_that_share_most_of_their_text(spark):
+    passage = dict(PASSAGES)
+    bsd = passage["source and binary forms with or without modification are permitted"]
+    endorse = passage["endorse or promote products derived from this software without specific prior written permission"]
+    gpl = passage["gnu general public license"]
+    texts = {
+        "bsd,bsd-2-clause": f"{bsd} 2. Redistributions in binary form must reproduce the above copyright notice.",
+        "bsd,bsd-3-clause": f"{bsd} 2. Redistributions in binary form must reproduce the above copyright notice. 3. {endorse}",
+        "gpl,gpl-2": f"/* {gpl}; either version 2 of the License, or (at your option) any later version. */",
+        "gpl,gpl-3": f"# {gpl}, either version 3 of the License, or\n# (at your option) any later version.",
+    }
+    docs = spark.createDataFrame(list(enumerate(texts.values())), "doc_id long, text string")
+    got = sorted(scan_licenses(docs).collect())
+    assert [r.labels for r in got] == list(texts) and all(r.score == 1 for r in got)
+    assert scan_licenses(docs.limit(0)).count() == 0
