@@ -3,7 +3,8 @@
 Every string of LENGTH bytes belongs to the shard named by the smallest hash among its short
 substrings. Equal strings therefore meet in one shard, and neighbouring strings of a text mostly go
 there together as one stretch, so a text is sent a few times over instead of once for each byte.
-Stretches that repeat are settled as a whole; the suffixes of the others are sorted in their shard.
+Stretches that repeat as a whole are settled as such. Of the others, those that may share a string by
+what stands beside their smallest short substring have their suffixes sorted in their shard.
 """
 
 from __future__ import annotations
@@ -23,9 +24,11 @@ from jobtally.llm.tables import map_texts
 
 LENGTH = 50
 SHORT = 10                 # bytes of the hashed substrings
-TEXT_AT_ONCE = 8_000_000   # bytes of text that a task cuts up together
+TEXT_AT_ONCE = 5_000_000   # bytes of text that a task cuts up together
 SHARD_TEXT = 4_000_000     # bytes of text behind each shard
 MARK_BITS = 20             # of a stretch's hash that tell it apart within its shard; the others name the shard
+SIDE = (LENGTH - SHORT) // 2
+COMPARED_AT_ONCE = 20_000  # stretches whose surroundings a task hashes together
 SPAN_BITS = 20             # a removed span is start * 2^20 + size
 
 
@@ -33,10 +36,7 @@ def stretches(text: bytes, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray, np
     """Cut texts, joined and ending at ``ends``, into stretches: start, end and shard hash of each."""
     if len(text) < LENGTH:
         return (np.zeros(0, np.int64),) * 2 + (np.zeros(0, np.uint64),)
-    words = words_at(text)
-    least = words[:-WORD_STEP] * np.uint64(0x9E3779B97F4A7C15) ^ words[WORD_STEP:] * np.uint64(0xC2B2AE3D27D4EB4F)
-    least ^= least >> np.uint64(29)
-    least *= np.uint64(0x165667B19E3779F9)
+    least = short_hashes(words_at(text))
     width, wanted = 1, LENGTH - SHORT + 1
     while width < wanted:
         step = min(width, wanted - width)
@@ -53,7 +53,57 @@ def stretches(text: bytes, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray, np
     return starts, np.flatnonzero(last & inside) + LENGTH, least[starts]
 
 
-WORD_STEP = SHORT - 8
+def short_hashes(words: np.ndarray) -> np.ndarray:
+    """Hashes of the SHORT bytes from each place on, from the words at each place."""
+    step = SHORT - 8
+    hashes = _mixed(words[:-step], words[step:])
+    hashes ^= hashes >> np.uint64(29)
+    hashes *= np.uint64(0x165667B19E3779F9)
+    return hashes
+
+
+def _mixed(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    return a * np.uint64(0x9E3779B97F4A7C15) ^ b * np.uint64(0xC2B2AE3D27D4EB4F)
+
+
+def surroundings(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+    """Numbers of stretches, and hashes of the SIDE bytes before or after their smallest short substring.
+
+    A string has at least SIDE bytes on one side of it, so stretches that share a string share a hash.
+    Where the substring stands several times, each place gives its hashes.
+    """
+    sizes = np.array([len(t) for t in texts])
+    ends = np.cumsum(sizes)
+    begins, words = ends - sizes, words_at(b"".join(texts))
+    hashes = short_hashes(words)
+    across = (ends[:-1, None] - np.arange(1, SHORT)).ravel()  # these short substrings run into the next stretch
+    hashes[across] = np.iinfo(np.uint64).max
+    least = np.minimum.reduceat(hashes, begins)
+    places = np.flatnonzero(hashes == np.repeat(least, sizes)[:len(hashes)])
+    owner = np.searchsorted(ends, places, "right")
+    found = []
+    for room, first in ((places - begins[owner], -SIDE), (ends[owner] - places - SHORT, SHORT)):
+        near = room >= SIDE
+        at, own = places[near] + first, owner[near]
+        beside = _mixed(_mixed(words[at], words[at + 8]), words[at + SIDE - 8])
+        beside ^= beside >> np.uint64(31)
+        found.append((own, _mixed(beside, least[own] + np.uint64(first % LENGTH))))
+    return tuple(np.concatenate(x) for x in zip(*found))
+
+
+def may_share(texts: list[bytes]) -> np.ndarray:
+    """Whether each stretch may share a string with another; ``False`` is certain."""
+    owners, hashes = [], []
+    for k in range(0, len(texts), COMPARED_AT_ONCE):
+        own, beside = surroundings(texts[k:k + COMPARED_AT_ONCE])
+        owners.append(own + k)
+        hashes.append(beside)
+    owner, beside = np.concatenate(owners), np.concatenate(hashes)
+    order = np.argsort(beside)
+    same = np.flatnonzero(beside[order[1:]] == beside[order[:-1]])
+    found = np.zeros(len(texts), bool)
+    found[owner[order[same]]] = found[owner[order[same + 1]]] = True
+    return found
 
 
 def _pack(spans: list[tuple[int, int, int]], rows: list[tuple[int, int, bytes, int]]) -> bytes:
@@ -110,6 +160,8 @@ def sorted_spans(rows: list[tuple[int, int, bytes, int]]) -> np.ndarray:
     """Spans ``doc, start, end`` of strings in these stretches that also occur at a smaller doc_id."""
     shared = Counter([r[3] for r in rows])
     rows = [r for r in rows if shared[r[3]] > 1]
+    if rows:
+        rows = [r for r, alike in zip(rows, may_share([r[2] for r in rows]).tolist()) if alike]
     if not rows:
         return np.zeros((0, 3), np.int64)
     docs, places = (np.array(x, np.int64) for x in zip(*[r[:2] for r in rows]))
@@ -202,15 +254,22 @@ def remove_repeated_passages(docs: DataFrame) -> DataFrame:
     ``doc_id`` must be a whole number. A null text is empty; rows that repeat a doc_id count as one
     document and each lose the passages found for it; a document without a doc_id stays whole.
     """
-    spans = repeated_spans(docs).groupBy("doc_id").agg(F.collect_list("span").alias("spans"))
-    joined = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").join(spans, "doc_id", "left")
+    def pack(texts, ids):
+        return {"doc_id": ids, "packed": [zstandard.compress(text or b"", 3) for text in texts]}
+
+    def remove(batches):
+        for batch in batches:
+            texts = [zstandard.decompress(data) for data in batch.column("packed").to_pylist()]
+            made = [_without(text, spans) for text, spans in zip(texts, batch.column("spans").to_pylist())]
+            yield pa.RecordBatch.from_arrays([
+                batch.column("doc_id"), pa.array([len(text) for text in texts], pa.int64()), pa.array([m[0] for m in made], pa.int64()),
+                pa.array([m[1] for m in made], pa.int64()), pa.array([m[2] for m in made], pa.binary())],
+                names=["doc_id", "n_bytes", "n_removed", "n_spans", "kept"])
 
-    def remove(texts, ids, found):
-        made = [_without(text or b"", spans) for text, spans in zip(texts, found.to_pylist())]
-        return {"doc_id": ids, "n_bytes": [len(t or b"") for t in texts], "n_removed": [m[0] for m in made],
-                "n_spans": [m[1] for m in made], "kept": [m[2] for m in made]}
-
-    return map_texts(joined, remove, "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary", ("doc_id", "spans"))
+    spans = repeated_spans(docs).groupBy("doc_id").agg(F.collect_list("span").alias("spans"))
+    packed = map_texts(docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text"), pack, "doc_id long, packed binary")
+    return (packed.join(spans, "doc_id", "left").select("doc_id", "packed", "spans")
+            .mapInArrow(remove, "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary"))
 
 
 def _without(text: bytes, spans: list[int] | None) -> tuple[int, int, bytes]:

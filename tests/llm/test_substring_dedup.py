@@ -65,3 +65,20 @@ def test_parts_of_a_long_text_hold_each_string_once(monkeypatch):
         parts = [p for taken in substring_dedup._portions([text[:size]]) for p in taken]
         starts = [offset + k for _, offset, part in parts for k in range(len(part) - LENGTH + 1)]
         assert starts == list(range(size - LENGTH + 1))
+
+
+def test_stretches_that_share_a_string_may_share_one(monkeypatch):
+    monkeypatch.setattr(substring_dedup, "COMPARED_AT_ONCE", 7)
+    rng = random.Random(13)
+    for letters in ("ab", "abcdefghij"):
+        pieces = ["".join(rng.choice(letters) for _ in range(60)) for _ in range(4)] + ["ab" * 40]
+        texts = ["".join(rng.choice([rng.choice(letters) * rng.randrange(30), rng.choice(pieces)]) for _ in range(9)).encode() for _ in range(12)]
+        joined, ends = b"".join(texts), np.cumsum([len(t) for t in texts])
+        starts, stops, marks = substring_dedup.stretches(joined, ends)
+        rows = [joined[a:b] for a, b in zip(starts, stops)]
+        held = {}
+        for k, row in enumerate(rows):
+            for place in range(len(row) - LENGTH + 1):
+                held.setdefault(row[place:place + LENGTH], set()).add(k)
+        sharing = {k for owners in held.values() if len(owners) > 1 for k in owners}
+        assert sharing and substring_dedup.may_share(rows)[list(sharing)].all()
