@@ -16,6 +16,7 @@ from jobtally.plans.quality import INVALID_EVENTS_QUARANTINE_SQL
 from jobtally.schemas import TRACKING_COLUMNS
 from jobtally.session import prepare, run_dir
 from jobtally.sources.tables import read_jobs, read_log
+from jobtally.streaming.budgets import pause_table, start_budget_pauses
 from jobtally.streaming.common import deliver_and_run
 from jobtally.streaming.dedup_stream import DEDUP_COLUMNS, start_dedup_stream
 from jobtally.streaming.facts_stream import read_streamed_facts, start_hourly_facts_stream
@@ -82,6 +83,15 @@ def stream_late_event_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_alerts(spark, f"{root}/out")
 
 
+def stream_budget_pauses(spark: SparkSession, data_dir: str, budget: int = 10) -> DataFrame:
+    """Campaigns and days whose budget is used up, since when, and what clicks cost after that."""
+    prepare(spark)
+    root = run_dir(spark, "budget_stream")
+    deliver_and_run(spark, _deliveries(spark, data_dir), f"{root}/log",
+                    lambda: start_budget_pauses(spark, f"{root}/log", f"{root}/out", f"{root}/checkpoint", budget))
+    return pause_table(spark, f"{root}/out").read()
+
+
 # Expected results as SQL (DuckDB) for the streams' final sinks.
 _L = f"WITH {loadable_cte(DELIVERIES)}"
 _COLS = ", ".join(TRACKING_COLUMNS)
@@ -121,3 +131,12 @@ SELECT CAST(b.batch AS BIGINT) AS batch, CAST(coalesce(sum(n), 0) AS BIGINT) AS
        CAST(coalesce(sum(n) FILTER (WHERE b.batch = 1 AND h IN (SELECT h FROM hourly WHERE batch = 0)), 0) AS BIGINT)
          AS late_events
 FROM (VALUES (0), (1)) b(batch) LEFT JOIN hourly USING (batch) GROUP BY 1"""
+
+STREAM_BUDGET_PAUSES_SQL = f"""{_L},
+clicks AS (SELECT campaign_id, event_date, event_time, min(CAST(ts AS TIMESTAMP)) AS stored, max(coalesce(bid, 0)) AS bid
+           FROM loadable WHERE custom_track = 'click' AND campaign_id IS NOT NULL GROUP BY 1, 2, 3, lower(create_time)),
+spent AS (SELECT *, sum(bid) OVER (PARTITION BY campaign_id, event_date ORDER BY stored) AS so_far FROM clicks),
+paused AS (SELECT campaign_id, event_date, min(stored) AS paused_at FROM spent WHERE so_far >= 10 GROUP BY 1, 2)
+SELECT campaign_id, event_date, paused_at, CAST(sum(bid) AS BIGINT) AS spend,
+       CAST(coalesce(sum(bid) FILTER (WHERE event_time > paused_at), 0) AS BIGINT) AS overspend
+FROM clicks JOIN paused USING (campaign_id, event_date) GROUP BY 1, 2, 3"""
