@@ -131,6 +131,7 @@ def _model_scores(texts: DataFrame, bpe) -> DataFrame:
     training = texts.where("not held_out")
 
     def tally(batches):
+        encoder.cache_clear()  # texts are encoded by now, and what the worker remembers of them takes much memory
         for batch in batches:
             found = np.zeros(size, np.int64)
             for data in batch.column(0).to_pylist():
@@ -189,6 +190,7 @@ def _learn(model: CausalAttention, texts: DataFrame, classes: np.ndarray, end: i
     sums = [f"s{k}" for k in range(SIZE)]
 
     def learn(batches):
+        encoder.cache_clear()
         start, classes = held.value
         own = copy.deepcopy(start)
         adam, rng, before = Adam(own), np.random.default_rng(0), start.rows()
@@ -226,10 +228,12 @@ def _preceding(texts: DataFrame, counts: np.ndarray, end: int) -> np.ndarray:
     kinds[_frequent(counts)] = np.arange(OWN_CLASSES)
 
     def tally(batches):
+        encoder.cache_clear()
         found = np.zeros(len(kinds) * KINDS, np.int64)
         for ended in _pieces(batches, end):
             ids = np.concatenate([[end], *ended])
-            found += np.bincount(ids[1:] * KINDS + kinds[ids[:-1]], minlength=len(found))
+            met, n = np.unique(ids[1:] * KINDS + kinds[ids[:-1]], return_counts=True)
+            found[met] += n
         seen = np.flatnonzero(found)
         yield pa.RecordBatch.from_arrays([pa.array(seen, pa.int32()), pa.array(found[seen])], names=["pair", "n"])
 

@@ -43,7 +43,7 @@ def test_gradient_matches_differences():
             model.p[name][place] = old
 
 
-def test_base_score_is_exact_and_the_model_beats_it_on_held_out_texts(spark, small_dir):
+def test_base_score_is_exact_and_the_model_scores_every_text(spark, small_dir):
     docs = read_table(spark, small_dir, "documents")
     odd = spark.createDataFrame([(10 ** 6, None), (10 ** 6 + 1, "")], "doc_id long, text string")
     docs = docs.select("doc_id", "text").union(odd)
