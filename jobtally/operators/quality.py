@@ -43,15 +43,25 @@ def event_id():
     return F.lower(F.col("create_time"))
 
 
+def in_portions(log_df: DataFrame) -> DataFrame:
+    """The same rows, dealt out so that copies of an event from one file split stay together.
+
+    Nearly every event occurs once, so combining a large split before the shuffle would hold all of
+    it in memory. The portions are as small as the shuffle's partitions. A single event redelivered
+    millions of times is still combined first, in one portion for each split that holds it.
+    """
+    return log_df.withColumn("_split", F.spark_partition_id()).repartition("create_time", "_split").drop("_split")
+
+
 def duplicate_events(log_df: DataFrame) -> DataFrame:
     """Events held by two or more rows, with how their copies differ.
 
-    Two aggregations, each with map-side combining: first per distinct row
-    (collapsing exact copies where they sit), then per event. A single event
+    Two aggregations, each combining before its shuffle: first per distinct row
+    (collapsing exact copies within a portion), then per event. A single event
     redelivered a million times therefore never lands in one task as a
     million rows.
     """
-    per_row = (log_df.withColumn("event_id", event_id())
+    per_row = (in_portions(log_df).withColumn("event_id", event_id())
                      .groupBy("event_id", *TRACKING_COLUMNS).agg(F.count(F.lit(1)).alias("n")))
     per_event = per_row.groupBy("event_id").agg(
         F.sum("n").alias("copies"), F.countDistinct("ts").alias("distinct_ts"),
