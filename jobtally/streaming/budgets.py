@@ -16,6 +16,7 @@ from jobtally.sources.sums import MERGE_EVERY, SumTable
 from jobtally.streaming.common import log_stream, start_batches
 
 DAY = ["campaign_id", "event_date"]
+SENT_DAYS = 1_000_000  # up to so many campaigns' days are sent to every task that looks for their clicks
 
 
 def _clicks(rows: DataFrame) -> DataFrame:
@@ -53,6 +54,15 @@ def budget_pauses(clicks: DataFrame, budget: int) -> DataFrame:
                    .where(F.col("spend") >= budget))
 
 
+def clicks_of(stored: DataFrame, touched: DataFrame, days: int) -> DataFrame:
+    """The stored clicks of the touched campaigns and days, of which there are ``days``.
+
+    Unless these are very many they are broadcast. Clicks dealt out by campaign and day for a join would
+    stay so for every later step, and one task would hold a busy campaign's clicks in each of them.
+    """
+    return stored.join(F.broadcast(touched) if days <= SENT_DAYS else touched, DAY, "left_semi")
+
+
 def add_batch(batch: DataFrame, batch_id: int, table: str, budget: int, merge_every: int = MERGE_EVERY) -> None:
     spark = batch.sparkSession
     clicks, pauses = click_table(spark, table), pause_table(spark, table)
@@ -63,9 +73,8 @@ def add_batch(batch: DataFrame, batch_id: int, table: str, budget: int, merge_ev
     clicks.add(_clicks(rows), batch_id)
     stored = clicks.rows()
     touched = stored.where(F.col("batch") == batch_id).select(*DAY).distinct()
-    since = touched.agg(F.min("event_date")).first()[0]
-    again = stored.where(F.col("event_date") >= F.lit(since)).join(touched, DAY, "left_semi")
-    pauses.add(budget_pauses(_clicks(again), budget), batch_id)
+    since, days = touched.agg(F.min("event_date"), F.count(F.lit(1))).first()
+    pauses.add(budget_pauses(_clicks(clicks_of(stored.where(F.col("event_date") >= F.lit(since)), touched, days)), budget), batch_id)
 
 
 def start_budget_pauses(spark: SparkSession, source: str, table: str, checkpoint: str, budget: int = 10,

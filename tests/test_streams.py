@@ -37,3 +37,18 @@ def test_repeated_batch_of_late_alerts_changes_nothing(spark, small_dir, tmp_pat
     record_batch(second.limit(0), 1, str(tmp_path))
     found = sorted(tuple(r) for r in read_alerts(spark, str(tmp_path)).collect())
     assert found[0][1] > 0 and [r[2] for r in found] == [0, 0] and found[1] == (1, 0, 0)
+
+
+def test_clicks_of_touched_days_are_found_without_a_shuffle(spark, small_dir):
+    from jobtally.functions.events import loadable
+    from jobtally.sources.tables import read_log
+    from jobtally.streaming.budgets import DAY, clicks_of
+    clicks = loadable(read_log(spark, small_dir))
+    touched = clicks.where("event_date = DATE '2026-05-20'").select(*DAY).distinct()
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as if the sizes were unknown
+    try:
+        plan = clicks_of(clicks, touched, touched.count())._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
