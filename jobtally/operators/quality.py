@@ -77,9 +77,9 @@ def dedup_events(log_df: DataFrame) -> DataFrame:
     The kept copy has the smallest ``ts`` (NULL last), then the smallest
     (custom_track, bid, job_id, publisher_id, group_id, campaign_id) with NULL
     first. ``min`` of a struct is a partial aggregate, so hot events are
-    reduced on the map side.
+    reduced in portions first.
     """
-    valid = log_df.where(is_timeuuid("create_time"))
+    valid = in_portions(log_df.where(is_timeuuid("create_time")))
     order = F.struct(F.col("ts").isNull().alias("_ts_missing"), "ts", "custom_track", "bid", "job_id",
                      "publisher_id", "group_id", "campaign_id", "create_time")
     kept = valid.groupBy(event_id().alias("event_id")).agg(F.min(order).alias("_kept"))

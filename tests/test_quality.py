@@ -24,3 +24,7 @@ def first_combined_after_a_shuffle(df):
 
 def test_repeated_events_are_counted_in_portions(spark, small_dir):
     assert first_combined_after_a_shuffle(Q.duplicate_events(read_log(spark, small_dir, P.BOTH)))
+
+
+def test_facts_without_repeats_keep_events_in_portions(spark, small_dir):
+    assert first_combined_after_a_shuffle(P.hourly_facts_dedup(spark, small_dir))
