@@ -28,3 +28,7 @@ def test_repeated_events_are_counted_in_portions(spark, small_dir):
 
 def test_facts_without_repeats_keep_events_in_portions(spark, small_dir):
     assert first_combined_after_a_shuffle(P.hourly_facts_dedup(spark, small_dir))
+
+
+def test_events_are_kept_once_in_portions(spark, small_dir):
+    assert first_combined_after_a_shuffle(P.tracking_dedup(spark, small_dir))
