@@ -26,7 +26,7 @@ from jobtally.llm.tables import id_type, map_texts
 
 BYTE_BPE, PIECE_BPE = "byte_bpe_50k.tiktoken", "piece_bpe_32k.model"
 WINDOW = 1 << 20  # characters of one text cut into words at a time
-TOGETHER = 1 << 24  # bytes of text whose distinct words are aligned together
+TOGETHER = 1 << 22  # bytes of text whose distinct words are aligned together
 HELD_PAIRS = 500_000  # most frequent id pairs that every task holds; the counts of others are joined
 SUMS = ["n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum"]
 _CUT = re.compile(r"(?<! )(?= \S)")

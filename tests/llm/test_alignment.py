@@ -78,6 +78,11 @@ def test_long_texts_are_cut_between_words(monkeypatch):
     assert sums() == whole_texts
 
 
+def test_words_of_a_few_megabytes_are_held_at_a_time():
+    texts = [b"the theatre " * 400_000] * 3
+    assert [p.texts for p in alignment.portions(texts, FOLDER)] == [[0], [1], [2]]
+
+
 @pytest.mark.parametrize("held_pairs", [0, 20, 500_000])
 def test_counts_cover_the_corpus(spark, whole, held_pairs):
     texts = [None, "", "The theatre, naïve  and <|endoftext|> <s>", "bad ▁ sign the the", "日本語 the theatre", "the theatre " * 40, "the theatre " * 40, "x" * 300]
