@@ -139,13 +139,16 @@ def exact_matches(docs: DataFrame, windows: DataFrame) -> DataFrame:
 
 
 def _with_places(docs: DataFrame, windows: DataFrame, starts: DataFrame) -> DataFrame:
-    """Every row of ``docs`` as ``doc_id, words, places``, the last with the windows that may stand there."""
+    """Every row of ``docs`` as ``doc_id, words, places``, the last with the windows that may stand there.
+
+    Texts are split into words after the join, as lists of words take far more room in a shuffle.
+    """
     places = join_small(starts, numbered(windows).select("window", "phrase", "items"),
                         ["window"], "inner").checkpoint()
     by_doc = places.groupBy("doc_id").agg(F.collect_list(F.struct("start", "phrase", "items")).alias("places"))
-    joined = join_small(docs.select("doc_id", words().alias("words")), by_doc, ["doc_id"], "left", entries=places.count())
+    joined = join_small(docs.select("doc_id", "text"), by_doc, ["doc_id"], "left", entries=places.count())
     none = F.expr("cast(array() as array<struct<start: int, phrase: string, items: array<string>>>)")
-    return joined.select("doc_id", "words", F.coalesce("places", none).alias("places"))
+    return joined.select("doc_id", words().alias("words"), F.coalesce("places", none).alias("places"))
 
 
 def _stands(match: Column) -> Column:

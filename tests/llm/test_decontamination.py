@@ -1,7 +1,7 @@
 import random
 import re
 
-from jobtally.llm.decontamination import benchmark_matches, benchmark_windows, candidate_starts
+from jobtally.llm.decontamination import benchmark_matches, benchmark_windows, candidate_starts, exact_matches
 
 
 def split(text):
@@ -57,3 +57,10 @@ def test_lightly_edited_passages_are_found(spark):
         got = {r.doc_id: (r["items"], r.edited_items) for r in benchmark_matches(rows, bench).collect()}
         want = {k: ([], ["1"]) for k in (1, 2, 3, 5, 6)} | {4: ([], []), 7: (["1"], []), 8: ([], [])}
         assert got == {k: want[k] for k in got} and len(got) == rows.count()
+
+
+def test_texts_are_joined_before_they_are_split(spark):
+    docs = spark.createDataFrame([(1, "a b c")], "doc_id long, text string").checkpoint()
+    windows = benchmark_windows(spark.createDataFrame([(7, "a b")], "item_id long, text string")).checkpoint()
+    plan = exact_matches(docs, windows)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.rindex("split(") < plan.index("Join")
