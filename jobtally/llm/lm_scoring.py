@@ -36,7 +36,7 @@ OWN_CLASSES, SHARED_CLASSES = 64, 32
 KINDS = OWN_CLASSES + 88  # of preceding subwords, by which others share a class
 FREQUENT = 1_000_000      # words above this fraction of the corpus are looked up in memory: fewer than FREQUENT
 SCORED_AT_ONCE = 256      # windows
-LEARNED_AT_ONCE = 1_000   # texts, to bound a task's memory
+TEXTS_AT_ONCE, SUBWORDS_AT_ONCE = 1_000, 2_000_000  # that a task holds in memory as windows or words
 
 
 def _ids(data: bytes) -> np.ndarray:
@@ -114,7 +114,7 @@ def _base_scores(docs: DataFrame, counts: DataFrame, train_docs: int) -> DataFra
         place, word, n, seen, part = zip(*rows)
         return {"doc_id": ids.take(pa.array(place)), "word": word, "n": n, "seen": seen, "part": part}
 
-    rows = map_texts(docs, produce, f"doc_id {id_type(docs)}, word binary, n long, seen long, part double")
+    rows = map_texts(docs, produce, f"doc_id {id_type(docs)}, word binary, n long, seen long, part double", at_once=TEXTS_AT_ONCE)
     own = F.col("part").isNotNull()
     n_tokens = F.sum(F.when(own, F.col("n")))
     met = F.when(own, F.col("seen")).when(F.col("count").isNotNull(), F.col("n")).otherwise(0)
@@ -162,26 +162,40 @@ def _model_scores(texts: DataFrame, bpe) -> DataFrame:
     def score(batches):
         model, classes, within = held.value
         for batch in batches:
-            made = [windows(np.append(_ids(data), end).astype(np.int64), end) for data in batch.column("ids").to_pylist()]
-            owner = np.repeat(np.arange(len(made)), [len(m[0]) for m in made])
-            inputs, targets, weights = (np.concatenate(x) for x in zip(*made))
-            sums = np.empty(len(inputs))
-            for k in range(0, len(inputs), SCORED_AT_ONCE):
-                part = slice(k, k + SCORED_AT_ONCE)
-                chance = model.log_probability(inputs[part], classes[targets[part]]) + within[targets[part]]
-                sums[part] = np.where(weights[part], chance, 0).sum(1)
-            scores = np.bincount(owner, sums, minlength=len(made)) / np.log(10)
+            scores = _text_scores(batch, end, model, classes, within)
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), batch.column("held_out"), pa.array(scores)], names=["doc_id", "held_out", "score"])
 
     return (texts.mapInArrow(score, f"doc_id {id_type(texts)}, held_out boolean, score double")
             .groupBy("doc_id").agg(F.max("held_out").alias("held_out"), F.sum("score").alias("score")))
 
 
+def _text_scores(batch: pa.RecordBatch, end: int, model: CausalAttention, classes: np.ndarray, within: np.ndarray) -> np.ndarray:
+    """The log10 probability of each text; ``within`` holds that of a subword in its class, as a natural logarithm."""
+    scores = [np.empty(0)]
+    for ended in _pieces([batch], end):
+        inputs, targets, weights = (np.concatenate(x) for x in zip(*(windows(ids, end) for ids in ended)))
+        sums = np.empty(len(inputs))
+        for k in range(0, len(inputs), SCORED_AT_ONCE):
+            part = slice(k, k + SCORED_AT_ONCE)
+            chance = model.log_probability(inputs[part], classes[targets[part]]) + within[targets[part]]
+            sums[part] = np.where(weights[part], chance, 0).sum(1)
+        owner = np.cumsum(weights[:, 0]) - 1  # only a text's first window scores its first place
+        scores.append(np.bincount(owner, sums) / np.log(10))
+    return np.concatenate(scores)
+
+
 def _pieces(batches, end: int):
-    """The ids of each text with its end, for LEARNED_AT_ONCE texts at a time."""
+    """The ids of each text with its end, a few texts at a time: their windows take many times the memory."""
     for batch in batches:
-        for k in range(0, batch.num_rows, LEARNED_AT_ONCE):
-            yield [np.append(_ids(data), end).astype(np.int64) for data in batch.column(0).slice(k, LEARNED_AT_ONCE).to_pylist()]
+        held, size = [], 0
+        for data in batch.column("ids"):
+            held.append(np.append(_ids(data.as_py()), end).astype(np.int64))
+            size += len(held[-1])
+            if len(held) == TEXTS_AT_ONCE or size >= SUBWORDS_AT_ONCE:
+                yield held
+                held, size = [], 0
+        if held:
+            yield held
 
 
 def _learn(model: CausalAttention, texts: DataFrame, classes: np.ndarray, end: int, rate: float) -> None:

@@ -27,17 +27,19 @@ def id_type(docs: DataFrame) -> str:
 
 
 def map_texts(docs: DataFrame, produce: Callable[..., dict[str, list]], schema: str,
-              columns: tuple[str, ...] = ("doc_id",)) -> DataFrame:
+              columns: tuple[str, ...] = ("doc_id",), at_once: int | None = None) -> DataFrame:
     """Run ``produce(texts, *columns)`` on Arrow batches of whole texts.
 
     ``texts`` are UTF-8 bytes, ``None`` for a null text; the other columns are Arrow arrays.
-    The function returns the output columns by name, each a list or an array.
+    The function returns the output columns by name, each a list or an array. Where it needs much
+    more memory than the texts, ``at_once`` is the most texts it gets in one call.
     """
     target = _arrow_schema(docs, schema)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            if batch.num_rows:
+        for whole in batches:
+            for start in range(0, whole.num_rows, at_once or whole.num_rows or 1):
+                batch = whole.slice(start, at_once)
                 texts = batch.column(len(columns)).cast(pa.binary()).to_pylist()
                 made = produce(texts, *(batch.column(k) for k in range(len(columns))))
                 yield pa.RecordBatch.from_arrays(

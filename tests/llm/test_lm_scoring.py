@@ -1,14 +1,17 @@
 import math
 import os
+import tracemalloc
 import zlib
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
+import zstandard
 
 from jobtally.llm import lm_scoring
 from jobtally.llm.attention import STEP, WINDOW, CausalAttention, windows
 from jobtally.llm.lm_scoring import score_documents
-from jobtally.llm.tables import read_table
+from jobtally.llm.tables import map_texts, read_table
 
 FOLDER = os.environ["TOKENIZER_DIR"]
 
@@ -66,6 +69,26 @@ def test_held_out_texts_gain_from_all_others_whatever_the_start(spark, data_root
     assert sum(r.score for r in unseen) > 1.3 * sum(r.base_score for r in unseen)
 
 
+def test_scoring_holds_few_texts_in_memory():
+    model, classes, rng = CausalAttention(50, 5), np.arange(50) % 5, np.random.default_rng(0)
+    texts = [rng.integers(1, 50, size).astype(np.uint16) for size in [*rng.integers(0, 200, 1500), *[400_000] * 12]]
+    batch = pa.RecordBatch.from_pydict({"ids": [zstandard.compress(ids.tobytes()) for ids in texts]})
+    score = lambda rows: lm_scoring._text_scores(rows, 0, model, classes, np.zeros(50))
+    tracemalloc.start()
+    scores = score(batch)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 200e6  # all of them at once take 265 MB
+    assert len(scores) == len(texts) and all(np.isclose(scores[k], score(batch.slice(k, 1))[0]) for k in (0, 999, 1000, 1499, 1500, 1511))
+
+
+def test_texts_are_handed_out_a_few_at_a_time(spark):
+    docs = spark.createDataFrame([(k, f"text {k}") for k in range(25)], "doc_id long, text string").coalesce(1)
+    produce = lambda texts, ids: {"doc_id": ids, "text": texts, "n": [len(texts)] * len(texts)}
+    rows = map_texts(docs, produce, "doc_id long, text binary, n long", at_once=10).collect()
+    assert sorted((r.doc_id, bytes(r.text).decode()) for r in rows) == [(k, f"text {k}") for k in range(25)] and max(r.n for r in rows) <= 10
+
+
 def test_the_model_learns_to_look_back():
     rng = np.random.default_rng(3)
     ids = rng.integers(1, 9, (3000, WINDOW + 1))
