@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+
 import numpy as np
 
 WINDOW = 32   # subwords that a prediction can see, at most
@@ -10,6 +12,7 @@ SIZE = 16     # of embeddings, queries, keys and values
 HIDDEN = 32
 STEPS = 600
 BATCH = 128
+AT_ONCE = 32  # windows whose numbers fit a core's cache
 
 
 def windows(ids: np.ndarray, start: int, step: int = STEP) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -21,10 +24,11 @@ def windows(ids: np.ndarray, start: int, step: int = STEP) -> tuple[np.ndarray,
     count = 1 + max(0, -(-(len(ids) - WINDOW) // step))
     padded = np.full((count - 1) * step + WINDOW + 1, start, np.int64)
     padded[1:len(ids) + 1] = ids
-    places = np.arange(count)[:, None] * step + np.arange(WINDOW)
-    weights = places < len(ids)
+    weights = np.ones((count, WINDOW), bool)
+    weights[-1, len(ids) - (count - 1) * step:] = False
     weights[1:, :WINDOW - step] = False
-    return padded[places], padded[places + 1], weights
+    runs = np.lib.stride_tricks.sliding_window_view(padded, WINDOW)
+    return runs[:-1:step], runs[1::step], weights
 
 
 class CausalAttention:
@@ -37,30 +41,31 @@ class CausalAttention:
                   "seen": make(SIZE, HIDDEN), "now": make(SIZE, HIDDEN), "out": make(HIDDEN, classes), "bias": np.zeros(classes, np.float32)}
         self.embed = (0.3 * rng.standard_normal((vocabulary, SIZE))).astype(np.float32)
 
-    def forward(self, inputs: np.ndarray) -> tuple[np.ndarray, ...]:
-        """Log-probabilities of each class after each input, and what the gradient needs."""
+    def forward(self, inputs: np.ndarray, first: int = 0) -> tuple[np.ndarray, ...]:
+        """Logits of each class after each input from place ``first`` on, and what the gradient needs."""
         p = self.p
-        x = self.embed[inputs] + p["place"]
-        q, k, v = x @ (p["query"] / SIZE ** 0.5), x @ p["key"], x @ p["value"]
-        a = q @ k.transpose(0, 2, 1)
-        a += _MASK
-        a -= a.max(-1, keepdims=True)
+        x = np.take(self.embed, inputs, 0) + p["place"]
+        now = np.ascontiguousarray(x[:, first:])
+        q, k, v = now @ (p["query"] / SIZE ** 0.5), x @ p["key"], x @ p["value"]
+        a = _levelled(q @ k.transpose(0, 2, 1), _SEEN[first:])
         np.exp(a, out=a)
-        a /= a.sum(-1, keepdims=True)
+        a *= _SEEN[first:]
+        total = _row_sums(a)
         z = a @ v
+        z /= total
         h = z @ p["seen"]
-        h += x @ p["now"]
+        h += now @ p["now"]
         np.maximum(h, 0, out=h)
         logits = h @ p["out"]
-        logits += p["bias"]
-        logits -= logits.max(-1, keepdims=True)
-        return logits, x, q, k, v, a, z, h
+        flat = logits.reshape(len(logits), -1)
+        flat += np.tile(p["bias"], WINDOW - first)
+        return logits, x, q, k, v, a, total, z, h
 
-    def log_probability(self, inputs: np.ndarray, classes: np.ndarray) -> np.ndarray:
-        """Natural log-probability of the given class after each input."""
-        logits = self.forward(inputs)[0]
-        chosen = np.take_along_axis(logits, classes[..., None], -1)[..., 0]
-        return chosen - np.log(np.exp(logits, out=logits).sum(-1))
+    def log_probability(self, inputs: np.ndarray, classes: np.ndarray, first: int = 0) -> np.ndarray:
+        """Natural log-probability of the given class after each input from place ``first`` on."""
+        logits, classes = _levelled(self.forward(inputs, first)[0]), classes[:, first:]
+        chosen = logits.ravel()[_cells(classes, logits.shape[-1])]
+        return (chosen - np.log(_row_sums(np.exp(logits, out=logits))).ravel()).reshape(classes.shape)
 
     def rows(self) -> np.ndarray:
         """All weights in rows of SIZE numbers: the embedding of each subword, then the layers."""
@@ -81,24 +86,37 @@ class CausalAttention:
 
     def gradient(self, inputs: np.ndarray, classes: np.ndarray, weights: np.ndarray) -> dict[str, np.ndarray]:
         """Slopes of the mean loss over the weighted targets; for ``embed``, the subwords met and their slopes."""
+        shares = weights / max(1, weights.sum())
+        parts = [slice(k, k + AT_ONCE) for k in range(0, len(inputs), AT_ONCE)]
+        slopes, moved = zip(*(self._slopes(inputs[part], classes[part], shares[part]) for part in parts))
+        total = {name: sum(slope[name] for slope in slopes) for name in self.p}
+        met = np.flatnonzero(np.bincount(inputs.ravel(), minlength=len(self.embed)))
+        turn = np.empty(len(self.embed), np.int64)
+        turn[met] = np.arange(len(met))
+        place, flat = turn[inputs.ravel()], np.concatenate(moved).reshape(-1, SIZE)
+        embed = np.stack([np.bincount(place, flat[:, k], len(met)) for k in range(SIZE)], 1).astype(np.float32)
+        return total | {"embed": (met, embed)}
+
+    def _slopes(self, inputs: np.ndarray, classes: np.ndarray, shares: np.ndarray) -> tuple[dict[str, np.ndarray], np.ndarray]:
+        """Slopes of the layers, and of the embedding at each place."""
         p = self.p
-        logits, x, q, k, v, a, z, h = self.forward(inputs)
-        d = np.exp(logits, out=logits)
-        d /= d.sum(-1, keepdims=True)
-        np.put_along_axis(d, classes[..., None], np.take_along_axis(d, classes[..., None], -1) - 1, -1)
-        d *= (weights / max(1, weights.sum()))[..., None].astype(np.float32)
-        over = lambda left, right: np.tensordot(left, right, ([0, 1], [0, 1]))
-        dh = (d @ p["out"].T) * (h > 0)
-        dz = dh @ p["seen"].T
-        da = dz @ v.transpose(0, 2, 1)
-        ds = a * (da - (da * a).sum(-1, keepdims=True))
-        dq, dk, dv = ds @ k / SIZE ** 0.5, ds.transpose(0, 2, 1) @ q, a.transpose(0, 2, 1) @ dz
-        dx = dh @ p["now"].T + dq @ p["query"].T + dk @ p["key"].T + dv @ p["value"].T
-        met, place = np.unique(inputs, return_inverse=True)
-        flat = dx.reshape(-1, SIZE)
-        embed = np.stack([np.bincount(place.ravel(), flat[:, k], len(met)) for k in range(SIZE)], 1).astype(np.float32)
-        return {"place": dx.sum(0), "query": over(x, dq), "key": over(x, dk), "value": over(x, dv), "seen": over(z, dh),
-                "now": over(x, dh), "out": over(h, d), "bias": d.sum((0, 1)), "embed": (met, embed)}
+        logits, x, q, k, v, a, total, z, h = self.forward(inputs)
+        d, shares = np.exp(_levelled(logits), out=logits), shares.astype(logits.dtype)
+        d *= shares[..., None] / _row_sums(d)
+        d.ravel()[_cells(classes, d.shape[-1])] -= shares.ravel()
+        dh = d @ p["out"].T.copy()
+        dh *= h > 0
+        dz = dh @ p["seen"].T.copy()
+        dz /= total
+        ds = dz @ v.transpose(0, 2, 1)
+        ds -= _row_sums(dz * z)
+        ds *= a
+        dx = np.concatenate([ds @ k, ds.transpose(0, 2, 1) @ q, a.transpose(0, 2, 1) @ dz, dh], 2)
+        layers = np.concatenate([p["query"] / SIZE ** 0.5, p["key"], p["value"], p["now"]], 1)
+        query, key, value, now = np.split(_over_places(x, dx), [SIZE, 2 * SIZE, 3 * SIZE], 1)
+        dx = dx @ layers.T.copy()
+        return {"place": dx.sum(0), "query": query / SIZE ** 0.5, "key": key, "value": value, "seen": _over_places(z, dh),
+                "now": now, "out": _over_places(h, d), "bias": d.sum(0).sum(0)}, dx
 
 
 class Adam:
@@ -120,4 +138,29 @@ class Adam:
             (self.model.embed if name == "embed" else self.model.p[name])[at] -= change
 
 
-_MASK = np.triu(np.full((WINDOW, WINDOW), -1e9, np.float32), 1)
+_SEEN = np.tril(np.ones((WINDOW, WINDOW), np.float32))  # by each place: itself and those before it
+
+
+def _levelled(logits: np.ndarray, seen: np.ndarray | None = None) -> np.ndarray:
+    """Take each row's greatest number that is ``seen`` from it, in place, if exponentials could overflow or vanish."""
+    if max(logits.max(), -logits.min()) > 40:
+        if seen is not None:
+            np.copyto(logits, -np.inf, where=seen == 0)
+        logits -= logits.max(-1, keepdims=True)
+    return logits
+
+
+def _row_sums(rows: np.ndarray) -> np.ndarray:
+    return rows @ np.ones((rows.shape[-1], 1), rows.dtype)
+
+
+def _cells(classes: np.ndarray, count: int) -> np.ndarray:
+    """Where the numbers of the given classes stand among those of all ``count`` classes at each place."""
+    return np.arange(classes.size) * count + classes.ravel()
+
+
+def _over_places(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """Products of each column of ``left`` with each of ``right``, summed over all places of all windows."""
+    groups = len(left) // math.gcd(len(left), 8)  # of eight windows where possible, which is fastest
+    left, right = left.reshape(groups, -1, left.shape[-1]), right.reshape(groups, -1, right.shape[-1])
+    return (left.transpose(0, 2, 1) @ right).sum(0)

@@ -14,15 +14,15 @@ from __future__ import annotations
 
 import copy
 import math
-from collections import Counter
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from jobtally.llm.attention import BATCH, SIZE, WINDOW, Adam, CausalAttention, windows
+from jobtally.llm.attention import AT_ONCE, BATCH, SIZE, STEP, WINDOW, Adam, CausalAttention, windows
 from jobtally.llm.subwords import encoder
 from jobtally.llm.tables import id_type, map_texts
 from jobtally.session import remove_dir, run_dir
@@ -35,7 +35,6 @@ TASK_SUBWORDS = 8_000_000 # that a task learns from in all turns, at least, once
 OWN_CLASSES, SHARED_CLASSES = 64, 32
 KINDS = OWN_CLASSES + 88  # of preceding subwords, by which others share a class
 FREQUENT = 1_000_000      # words above this fraction of the corpus are looked up in memory: fewer than FREQUENT
-SCORED_AT_ONCE = 256      # windows
 TEXTS_AT_ONCE, SUBWORDS_AT_ONCE = 1_000, 2_000_000  # that a task holds in memory as windows or words
 
 
@@ -43,6 +42,13 @@ def _ids(data: bytes) -> np.ndarray:
     return np.frombuffer(zstandard.decompress(data), np.uint16)
 
 
+def _words(texts: list[bytes | None]) -> pa.Array:
+    """The words of each text, with A to Z in lower case; null where it has none."""
+    lower = pc.ascii_lower(pa.array([text or b"" for text in texts], pa.large_binary()).view(pa.large_string()))
+    bare = pc.ascii_trim_whitespace(lower)
+    return pc.ascii_split_whitespace(pc.if_else(pc.equal(bare, ""), None, bare)).cast(pa.list_(pa.large_binary()))
+
+
 def score_documents(docs: DataFrame, tokenizers: str) -> DataFrame:
     """Score every whole text, learning from those that are not held out.
 
@@ -72,14 +78,19 @@ def score_documents(docs: DataFrame, tokenizers: str) -> DataFrame:
 def _read_corpus(docs: DataFrame, tokenizers: str) -> DataFrame:
     """One row with the subword ids of each text, and rows with word counts of the training texts."""
     def produce(texts, ids, held):
-        bpe, words = encoder(tokenizers), Counter()
-        for text, out in zip(texts, held.to_pylist()):
-            if text and not out:
-                words.update(text.lower().split())
-        packed = [zstandard.compress(bpe.encode((t or b"").decode("utf-8", "replace")).astype(np.uint16).tobytes(), 1) for t in texts]
-        none, blank = [None] * len(words), [None] * len(texts)
+        bpe, packed, met = encoder(tokenizers), [], []
+        learned = [None if out else text for text, out in zip(texts, held.to_pylist())]
+        for start in range(0, len(texts), TEXTS_AT_ONCE):
+            part = slice(start, start + TEXTS_AT_ONCE)
+            met.append(pa.RecordBatch.from_struct_array(_words(learned[part]).flatten().value_counts()))
+            encoded = bpe.encode_texts([(t or b"").decode("utf-8", "replace") for t in texts[part]])
+            packed += [zstandard.compress(subwords.astype(np.uint16).tobytes(), 1) for subwords in encoded]
+        counted = pa.Table.from_batches(met).group_by("values").aggregate([("counts", "sum")])
+        words, n = (counted.column(c).combine_chunks() for c in ("values", "counts_sum"))
+        none = [None] * len(words)
         return {"doc_id": pa.concat_arrays([ids, pa.nulls(len(words), ids.type)]), "held_out": held.to_pylist() + none,
-                "ids": packed + none, "word": blank + list(words), "n": blank + list(words.values())}
+                "ids": packed + none, "word": pa.concat_arrays([pa.nulls(len(texts), pa.binary()), words.cast(pa.binary())]),
+                "n": pa.concat_arrays([pa.nulls(len(texts), pa.int64()), n])}
 
     return map_texts(docs, produce, f"doc_id {id_type(docs)}, held_out boolean, ids binary, word binary, n long", ("doc_id", "held_out"))
 
@@ -97,22 +108,25 @@ def _base_scores(docs: DataFrame, counts: DataFrame, train_docs: int) -> DataFra
     known = docs.sparkSession.sparkContext.broadcast(frequent)
 
     def produce(texts, ids):
-        common, rows = known.value, []
-        for k, text in enumerate(texts):
-            words = Counter((text or b"").lower().split())
-            seen, sums, rare = int(train_docs > 0), math.log10(train_docs + 1), []
-            for word, n in words.items():
-                value = common.get(word)
-                if value is None:
-                    rare.append((k, word, n, None, None))
-                else:
-                    seen += n
-                    sums += n * value
-            # The sums travel in a row of their own; no word has a space, so it meets no count.
-            rows.append((k, b" %d" % (hash(text) % 1_000_003), words.total() + 1, seen, sums))
-            rows += rare
-        place, word, n, seen, part = zip(*rows)
-        return {"doc_id": ids.take(pa.array(place)), "word": word, "n": n, "seen": seen, "part": part}
+        words = _words(texts)
+        lengths = np.diff(words.offsets.to_numpy())
+        owner, met = np.repeat(np.arange(len(texts)), lengths), words.flatten().dictionary_encode()
+        values = np.array([known.value.get(word, np.nan) for word in met.dictionary.to_pylist()], float)
+        place = met.indices.to_numpy()
+        value = values[place]
+        rare = np.isnan(value)
+        seen = np.bincount(owner[~rare], minlength=len(texts)) + int(train_docs > 0)
+        sums = np.bincount(owner[~rare], value[~rare], len(texts)) + math.log10(train_docs + 1)
+        pairs, n = np.unique(owner[rare] * len(values) + place[rare], return_counts=True)
+        of, word = np.divmod(pairs, max(1, len(values)))
+        # The sums travel in a row of their own; no word has a space, so it meets no count.
+        own = pa.array([b" %d" % (hash(text) % 1_000_003) for text in texts], pa.binary())
+        none = len(pairs)
+        return {"doc_id": ids.take(pa.array(np.concatenate([np.arange(len(texts)), of]))),
+                "word": pa.concat_arrays([own, met.dictionary.take(pa.array(word)).cast(pa.binary())]),
+                "n": pa.array(np.concatenate([lengths + 1, n])),
+                "seen": pa.concat_arrays([pa.array(seen, pa.int64()), pa.nulls(none, pa.int64())]),
+                "part": pa.concat_arrays([pa.array(sums, pa.float64()), pa.nulls(none, pa.float64())])}
 
     rows = map_texts(docs, produce, f"doc_id {id_type(docs)}, word binary, n long, seen long, part double", at_once=TEXTS_AT_ONCE)
     own = F.col("part").isNotNull()
@@ -174,12 +188,13 @@ def _text_scores(batch: pa.RecordBatch, end: int, model: CausalAttention, classe
     scores = [np.empty(0)]
     for ended in _pieces([batch], end):
         inputs, targets, weights = (np.concatenate(x) for x in zip(*(windows(ids, end) for ids in ended)))
-        sums = np.empty(len(inputs))
-        for k in range(0, len(inputs), SCORED_AT_ONCE):
-            part = slice(k, k + SCORED_AT_ONCE)
-            chance = model.log_probability(inputs[part], classes[targets[part]]) + within[targets[part]]
-            sums[part] = np.where(weights[part], chance, 0).sum(1)
-        owner = np.cumsum(weights[:, 0]) - 1  # only a text's first window scores its first place
+        sums, opening = np.empty(len(inputs)), weights[:, 0]  # only a text's first window scores its first place
+        for rows, first in (np.flatnonzero(opening), 0), (np.flatnonzero(~opening), WINDOW - STEP):
+            for k in range(0, len(rows), AT_ONCE):
+                part = rows[k:k + AT_ONCE]
+                chance = model.log_probability(inputs[part], classes[targets[part]], first) + within[targets[part, first:]]
+                sums[part] = np.where(weights[part, first:], chance, 0).sum(1)
+        owner = np.cumsum(opening) - 1
         scores.append(np.bincount(owner, sums) / np.log(10))
     return np.concatenate(scores)
 

@@ -8,6 +8,8 @@ import os
 import re
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 
 SPECIAL = "<|endoftext|>"
 # Words whose ids a worker remembers: about 200 MB. Later words are encoded each time they occur.
@@ -49,6 +51,21 @@ class SubwordEncoder:
                 self._known |= fresh
         return np.frombuffer(b"".join(parts), "<u4")
 
+    def encode_texts(self, texts: list[str]) -> list[np.ndarray]:
+        """The same ids for many texts at once: each distinct word after a space is encoded only once."""
+        plain = [SPECIAL not in text and not _ODD_SPACE.search(text) for text in texts]
+        cut = [text.partition(" ") for text, even in zip(texts, plain) if even]
+        words = pc.split_pattern(pa.array([rest or None for _, _, rest in cut], pa.large_string()), " ")
+        met = words.flatten().dictionary_encode()
+        ids = np.array(self._fast.encode_ordinary("".join(" " + word for word in met.dictionary.to_pylist())), "<u4")
+        ends = np.cumsum(pc.binary_length(met.dictionary).to_numpy() + 1)
+        cuts = np.searchsorted(np.cumsum(self.widths[ids]), ends, "right")
+        found = pa.LargeListArray.from_arrays(pa.array(np.append(0, cuts)), pa.array(ids)).take(met.indices)
+        flat, starts = found.values.to_numpy(), found.offsets.to_numpy()[words.offsets.to_numpy()].tolist()
+        later = (flat[start:end] for start, end in zip(starts, starts[1:]))
+        return [np.concatenate([self.encode(text.partition(" ")[0]), next(later)]) if even else self.encode(text)
+                for text, even in zip(texts, plain)]
+
     def _encode_all(self, pieces: list[str]) -> dict[str, bytes]:
         """Encode several pieces as one text; the widths of its ids tell which belong to which."""
         ids = np.array(self._fast.encode_ordinary("".join(pieces)), "<u4")

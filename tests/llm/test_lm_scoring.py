@@ -3,6 +3,7 @@ import os
 import tracemalloc
 import zlib
 from collections import Counter
+from types import SimpleNamespace
 
 import numpy as np
 import pyarrow as pa
@@ -11,6 +12,7 @@ import zstandard
 from jobtally.llm import lm_scoring
 from jobtally.llm.attention import STEP, WINDOW, CausalAttention, windows
 from jobtally.llm.lm_scoring import score_documents
+from jobtally.llm.subwords import SubwordEncoder
 from jobtally.llm.tables import map_texts, read_table
 
 FOLDER = os.environ["TOKENIZER_DIR"]
@@ -31,6 +33,37 @@ def test_predictions_ignore_what_follows():
     assert np.allclose(logits[0, :10], logits[1, :10], atol=1e-5) and not np.allclose(logits[0, 10:], logits[1, 10:], atol=1e-2)
 
 
+def test_later_places_can_be_scored_alone():
+    model, rng = CausalAttention(20, 5), np.random.default_rng(2)
+    inputs, classes = rng.integers(0, 20, (3, WINDOW)), rng.integers(0, 5, (3, WINDOW))
+    assert np.allclose(model.log_probability(inputs, classes, 8), model.log_probability(inputs, classes)[:, 8:], atol=1e-5)
+
+
+def test_large_weights_neither_overflow_nor_let_later_places_count():
+    model, rng = CausalAttention(20, 5), np.random.default_rng(2)
+    model.p["query"] *= 1e4
+    model.p["out"] *= 1e3
+    inputs, classes = rng.integers(0, 20, (2, WINDOW)), np.zeros((2, WINDOW), int)
+    inputs[1, :10] = inputs[0, :10]
+    chance = model.log_probability(inputs, classes)
+    assert np.isfinite(chance).all() and np.allclose(chance[0, :10], chance[1, :10], rtol=1e-4, atol=0.01)
+
+
+def test_texts_encoded_together_get_the_ids_of_each_alone():
+    bpe = SubwordEncoder(FOLDER)
+    texts = ["", " ", "a", " a", "a ", "a  b", "the cat\n sat on the\tmat", "x <|endoftext|> the", "é the é", "don't 12 3\n\nthe", "two dogs", "all dogs"]
+    encoded = []
+    bpe._fast, fast = SimpleNamespace(encode_ordinary=lambda text: encoded.append(text) or fast.encode_ordinary(text)), bpe._fast
+    together = bpe.encode_texts(texts)
+    assert sum(text.count(" dogs") for text in encoded) == 1
+    assert [ids.tolist() for ids in together] == [bpe.encode(text).tolist() for text in texts] and bpe.encode_texts([]) == []
+
+
+def test_words_are_split_at_white_space_of_ascii():
+    texts = [None, b"", b" \n", b" A\tb\x0bC\x0c\xc3\x84 \xff x\x00y\x1cz\xc2\x85 "]
+    assert [words or [] for words in lm_scoring._words(texts).to_pylist()] == [(text or b"").lower().split() for text in texts]
+
+
 def test_gradient_matches_differences():
     model, rng = CausalAttention(9, 4), np.random.default_rng(1)
     model.p = {n: v.astype(float) for n, v in model.p.items()}
